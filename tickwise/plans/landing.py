@@ -25,7 +25,7 @@ def bar_extract_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_bar_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One CSV snapshot per ticker; returns per ticker the rows written and the first and last dates."""
-    path = table_path(spark, "bar_snapshots")
+    path = table_path(spark, "bar_snapshots", data_dir)
     snapshots.write_snapshots(bar_source.bars(spark, data_dir), path)
     back = snapshots.read_snapshots(spark, path)
     return back.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_rows"), F.min("ts").alias("first_ts"),
@@ -40,7 +40,7 @@ def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the flag score rows to the stored feature table and read it back; reruns add nothing."""
     rows = feats.six_flags(bar_source.bars(spark, data_dir)).select("ticker", "ts", "rules_binary_features_sum")
-    return store.append_new_keys(spark, rows, table_path(spark, "feature_flags"), ["ticker", "ts"])
+    return store.append_new_keys(spark, rows, table_path(spark, "feature_flags", data_dir), ["ticker", "ts"])
 
 
 def append_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def append_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (best.unionByName(worst).join(span, "ticker")
             .withColumn("target", F.lit("pctChange_close")).withColumn("shift", F.lit(-1))
             .select("ticker", "kind", "score", "mean", "from_ts", "to_ts", "target", "shift"))
-    out = store.replace_report_rows(spark, rows, table_path(spark, "score_report"),
+    out = store.replace_report_rows(spark, rows, table_path(spark, "score_report", data_dir),
                                     ["ticker", "from_ts", "to_ts", "target", "shift"],
-                                    table_path(spark, "score_report_staging"))
+                                    table_path(spark, "score_report_staging", data_dir))
     return out.select("ticker", "kind", "score", "mean", "from_ts", "to_ts", "target", "shift")

@@ -121,7 +121,7 @@ def model_io(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ml.fit_classifier(train, MEASURES, "logistic_classifier")
     est = model.stages[-1]
     name = model_name("logistic", maxiter=est.getMaxIter(), reg=est.getRegParam())
-    path = f"{table_path(spark, 'models')}/{name}"
+    path = f"{table_path(spark, 'models', data_dir)}/{name}"
     model.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
     a = ml._predictions(model.transform(test), True).select("sample_id", F.col("probability").alias("_p0"))

@@ -49,7 +49,7 @@ def news_bar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
            .withColumn("news_dt", F.lit(None).cast("timestamp_ntz"))
            .withColumn("change", F.lit("UNCHECKED"))
            .select(*SUMMARY_COLUMNS))
-    out.write.mode("overwrite").option("header", True).option("sep", ";").csv(table_path(spark, "news_bar_summary"))
+    out.write.mode("overwrite").option("header", True).option("sep", ";").csv(table_path(spark, "news_bar_summary", data_dir))
     return out
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -38,20 +39,24 @@ def shared_dir(spark: SparkSession) -> str:
     conf = spark.conf
     root = conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
+        root = conf.get(_LOCAL_ROOT_CONF, None)
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before writing tables")
-        root = conf.get(_LOCAL_ROOT_CONF, None)
-        if not root:
-            root = tempfile.mkdtemp(prefix="tickwise-")
-            conf.set(_LOCAL_ROOT_CONF, root)
+        root = tempfile.mkdtemp(prefix="tickwise-")
+        conf.set(_LOCAL_ROOT_CONF, root)
         spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
     return root.rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Path of a named table under the shared folder."""
-    return f"{shared_dir(spark)}/tables/{name}"
+def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Path of a named table under the shared folder.
+
+    Tables derived from one landing zone live apart from those of another:
+    ``source`` (the input folder) picks a sub-folder named by its hash.
+    """
+    if source is None:
+        return f"{shared_dir(spark)}/tables/{name}"
+    tag = hashlib.md5(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/tables/src_{tag}/{name}"

@@ -104,8 +104,8 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     bar table.
     """
     lines = read_bar_lines(spark, data_dir)
-    gap_lines(lines).write.mode("overwrite").parquet(table_path(spark, "bar_gaps"))
-    out = table_path(spark, "bars")
+    gap_lines(lines).write.mode("overwrite").parquet(table_path(spark, "bar_gaps", data_dir))
+    out = table_path(spark, "bars", data_dir)
     write_bar_table(resolve_bars(lines), out)
     return read_bar_table(spark, out)
 

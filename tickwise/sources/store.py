@@ -101,10 +101,10 @@ def upsert_bars(spark: SparkSession, data_dir: str, name: str = "bar_store") ->
     logged day and reapplying a day changes nothing.  Returns the stored table.
     """
     lines = read_bar_lines(spark, data_dir).withColumn("_day", F.to_date("landed_at"))
-    store, log = table_path(spark, name), table_path(spark, f"{name}_log")
-    staging = table_path(spark, f"{name}_staging")
+    store, log = table_path(spark, name, data_dir), table_path(spark, f"{name}_log", data_dir)
+    staging = table_path(spark, f"{name}_staging", data_dir)
     lines.filter(is_gap()).select("file_id", "ticker", "ts", "landed_at").write.mode("overwrite").parquet(
-        table_path(spark, f"{name}_gaps"))
+        table_path(spark, f"{name}_gaps", data_dir))
     done = applied_batches(spark, log)
     days = [str(r[0]) for r in lines.select("_day").distinct().orderBy("_day").collect()]
     for day in days:
