@@ -11,11 +11,16 @@ from pyspark.sql import SparkSession
 _LOCAL_ROOT_CONF = "tickwise.local.root"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tickwise") -> SparkSession:
-    """A session with AQE on, UTC time, Arrow transfer and no web UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tickwise",
+                  driver_memory: str = "16g") -> SparkSession:
+    """A session with AQE on, UTC time, Arrow transfer and no web UI.
+
+    ``driver_memory`` only applies when this call starts the JVM (local mode).
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
