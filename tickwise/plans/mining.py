@@ -14,6 +14,7 @@ from tickwise.operators import features as feats
 from tickwise.operators import indicators as ind
 from tickwise.operators import rules
 from tickwise.operators import stats
+from tickwise.session import cut_lineage
 from tickwise.sources.bars import bars
 
 LABEL = "predict_isUp_close"
@@ -129,11 +130,10 @@ def walk_forward_rule_backtest(spark: SparkSession, data_dir: str, last: int = 3
     long and short profit and the total.
     """
     b = ds.slice_series(bars(spark, data_dir), last=last)
-    wide = feats.features_wide(b)
+    wide = cut_lineage(feats.features_wide(b).select("ticker", "ts", "pctChange_close", *feats.WIDE_FLAGS))
     rows = ind.shift_label(wide, "isUp_close", -1, drop_unlabelled=False)
     flags = list(feats.WIDE_FLAGS)
-    mined = rules.mine_rules_by_fold(rows, flags, LABEL, train, step, max_len)
-    selected = rules.select_rules(mined)
+    selected = rules.select_rules(rules.fold_rule_counts(rows, flags, LABEL, train, step, max_len))
     signals = rules.fold_signals(rows, selected, flags, train, step, max_len)
     profit = rules.fold_profit(signals, wide.select("ticker", "ts", "pctChange_close"))
     folds = rules.walk_forward_folds(wide, train, step)

@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOT_CONF = "tickwise.local.root"
 
@@ -65,3 +65,16 @@ def table_path(spark: SparkSession, name: str, source: str | None = None) -> str
         return f"{shared_dir(spark)}/tables/{name}"
     tag = hashlib.md5(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/tables/src_{tag}/{name}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint under the shared folder and return it.
+
+    Used where one expensive intermediate feeds several later stages, so it is
+    computed once and survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
