@@ -8,6 +8,7 @@ pipelines are ``PipelineModel`` objects, so they save and load with Spark ML.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.ml.feature import PolynomialExpansion, StandardScaler, VectorAssemb
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,49 +97,101 @@ def ridge_classify(rows: DataFrame, measures: Sequence[str], alpha: float = 1.0)
     return _predictions(scored, False)
 
 
+def poisson_weight(u: Column, terms: int = 16) -> Column:
+    """A Poisson(1) draw from a uniform ``u`` in [0, 1) by its inverse distribution function.
+
+    The cumulative probabilities P(X <= m) = exp(-1) * sum(1 / j!, j <= m)
+    are built for m below ``terms``; the draw is the number of them below ``u``.
+    """
+    cdf, acc, fact = [], 0.0, 1.0
+    for m in range(terms):
+        fact = fact * m if m else 1.0
+        acc += math.exp(-1.0) / fact
+        cdf.append(acc)
+    w = F.lit(0)
+    for c in cdf:
+        w = w + F.when(u >= F.lit(c), 1).otherwise(0)
+    return w
+
+
 def knn_classify(rows: DataFrame, measures: Sequence[str], ks: Sequence[int] = (2, 5, 8, 11, 14),
-                 seed: int = 7, max_train: int = 500_000) -> DataFrame:
+                 seed: int = 7, block_rows: int = 10_000) -> DataFrame:
     """Bagged k-nearest-neighbour vote; probability is the W share of all votes.
 
-    Each bag is a seeded bootstrap of the training rows with its own k.  The
-    scaled training rows are broadcast (their size is checked against
-    ``max_train``) and every partition of test rows is scored against them
-    with NumPy, so no row pairs are ever materialised as rows.
+    Each bag resamples the training rows with replacement: a row enters bag
+    ``b`` as many times as a Poisson(1) draw seeded by its id and ``b`` (the
+    distributed form of a bootstrap), and each bag votes with its own k.
+
+    The search is exact and runs on the executors.  Training rows are dealt
+    into blocks and test rows into chunks of about ``block_rows``; every
+    (chunk, block) pair meets in one ``cogroup`` task that computes the
+    distances with NumPy and keeps each test row's k nearest weighted rows of
+    that block per bag.  A window per (test row, bag) then merges the blocks'
+    candidates in distance order until k copies are counted.  A task holds
+    one block and one chunk, whatever the table size, and no pair of rows
+    becomes a row.
     """
+    spark = rows.sparkSession
     train, test = split_rows(rows)
     model = Pipeline(stages=scaled_features(measures)).fit(train)
-    tr = model.transform(train).select(vector_to_array("features").alias("f"), "label")
-    n = tr.count()
-    if n > max_train:
-        raise ValueError(f"{n} training rows exceed the broadcast bound {max_train}")
-    pdf = tr.toPandas()
-    x = np.array(pdf["f"].tolist(), dtype=float).reshape(n, len(measures))
-    y = pdf["label"].to_numpy(dtype=float)
-    rng = np.random.default_rng(seed)
-    bags = [(rng.integers(0, n, n), k) for k in ks]
-    bx = test.sparkSession.sparkContext.broadcast((x, y, bags))
-    te = model.transform(test).select("sample_id", "outcome", vector_to_array("features").alias("f"))
-
-    def score(batches):
-        xs, ys, bgs = bx.value
-        for b in batches:
-            q = np.array(b["f"].tolist(), dtype=float).reshape(len(b), xs.shape[1])
-            votes = np.zeros(len(b))
-            for idx, k in bgs:
-                xb, yb = xs[idx], ys[idx]
-                xn = (xb ** 2).sum(axis=1)
-                kk = min(k, len(idx))
-                step = max(1, 20_000_000 // max(len(idx), 1))
-                for lo in range(0, len(q), step):
-                    qc = q[lo:lo + step]
-                    d = (qc ** 2).sum(axis=1)[:, None] + xn[None, :] - 2.0 * qc @ xb.T
-                    nearest = np.argpartition(d, kk - 1, axis=1)[:, :kk]
-                    votes[lo:lo + step] += yb[nearest].mean(axis=1)
-            p = votes / len(bgs)
-            yield pd.DataFrame({"sample_id": b["sample_id"], "outcome": b["outcome"],
-                                "prediction": np.where(p > 0.5, "W", "L"), "probability": p})
-
-    return te.mapInPandas(score, PREDICTION_SCHEMA)
+    n_train, n_test = train.count(), test.count()
+    n_blocks = max(1, -(-n_train // block_rows))
+    n_chunks = max(1, -(-n_test // block_rows))
+    ks = [int(k) for k in ks]
+    weights = F.array(*[poisson_weight(hash_fraction("sample_id", seed * 1000 + b)) for b in range(len(ks))])
+    tr = (model.transform(train)
+          .select(F.col("sample_id").alias("train_id"), vector_to_array("features").alias("f"),
+                  F.col("label").cast("double").alias("y"), weights.alias("w"),
+                  F.pmod(F.xxhash64("sample_id"), F.lit(n_blocks)).alias("blk"))
+          .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1)))))
+    te = (model.transform(test)
+          .select("sample_id", vector_to_array("features").alias("f"),
+                  F.pmod(F.xxhash64("sample_id"), F.lit(n_chunks)).alias("chunk"))
+          .withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
+    dim = len(measures)
+    none = pd.DataFrame({"sample_id": np.array([], np.int64), "bag": np.array([], np.int32),
+                         "dist": np.array([], float), "train_id": np.array([], np.int64),
+                         "y": np.array([], float), "w": np.array([], np.int64)})
+
+    def nearest(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or t.empty:
+            return none
+        xq = np.array(q["f"].tolist(), dtype=float).reshape(len(q), dim)
+        xt = np.array(t["f"].tolist(), dtype=float).reshape(len(t), dim)
+        w = np.array(t["w"].tolist(), dtype=np.int64).reshape(len(t), len(ks))
+        yt, ids, qids = t["y"].to_numpy(float), t["train_id"].to_numpy(np.int64), q["sample_id"].to_numpy(np.int64)
+        tn = (xt ** 2).sum(axis=1)
+        out = []
+        step = max(1, 20_000_000 // len(t))
+        for lo in range(0, len(q), step):
+            qc = xq[lo:lo + step]
+            d = np.maximum((qc ** 2).sum(axis=1)[:, None] + tn[None, :] - 2.0 * qc @ xt.T, 0.0)
+            for b, k in enumerate(ks):
+                live = np.flatnonzero(w[:, b] > 0)
+                if live.size == 0:
+                    continue
+                kk = min(k, live.size)
+                db = d[:, live]
+                pick = np.argpartition(db, kk - 1, axis=1)[:, :kk]
+                rows_i = np.repeat(np.arange(len(qc)), kk)
+                cols = live[pick.ravel()]
+                out.append(pd.DataFrame({"sample_id": qids[lo:lo + step][rows_i], "bag": b,
+                                         "dist": db[rows_i, pick.ravel()], "train_id": ids[cols],
+                                         "y": yt[cols], "w": w[cols, b]}))
+        return pd.concat(out, ignore_index=True) if out else none
+
+    cand = (te.groupBy("chunk", "blk").cogroup(tr.groupBy("chunk", "blk"))
+            .applyInPandas(nearest, "sample_id bigint, bag int, dist double, train_id bigint, y double, w long"))
+    k_of = F.element_at(F.array(*[F.lit(k) for k in ks]), F.col("bag") + 1)
+    w = Window.partitionBy("sample_id", "bag").orderBy("dist", "train_id")
+    before = F.coalesce(F.sum("w").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    taken = (cand.withColumn("_take", F.least(F.col("w"), F.greatest(k_of - before, F.lit(0))))
+             .filter(F.col("_take") > 0))
+    votes = taken.groupBy("sample_id", "bag").agg((F.sum(F.col("_take") * F.col("y")) / F.sum("_take")).alias("vote"))
+    prob = votes.groupBy("sample_id").agg((F.sum("vote") / F.lit(len(ks))).alias("probability"))
+    return (test.select("sample_id", "outcome").join(prob, "sample_id")
+            .select("sample_id", "outcome", F.when(F.col("probability") > 0.5, "W").otherwise("L").alias("prediction"),
+                    "probability"))
 
 
 def confusion_matrix(pred: DataFrame, classes: Sequence[str] = ("W", "L")) -> DataFrame:
