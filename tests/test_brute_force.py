@@ -60,6 +60,58 @@ def test_mine_rules_by_fold_equals_plain_counting(spark, small_dir):
     assert got == want
 
 
+def test_fold_signals_equal_plain_matching(spark, small_dir):
+    bars = _six_flags(_clean(small_dir))
+    flags = list(feats.SIX_FLAGS)
+    combos = [list(c) for k in (1, 2, 3) for c in itertools.combinations(range(6), k)]
+    want = {}
+    for t, g in bars.groupby("ticker"):
+        x, ts = g[flags].to_numpy(), list(g["ts"])
+        lab = np.concatenate([g["isUp_close"].to_numpy()[1:], [-1]])
+        n, f = len(g), 0
+        while 100 + 5 * f < n:
+            lo = 5 * f
+            xs, ys = x[lo:lo + 99], lab[lo:lo + 99]
+            sides = {"long": [], "short": []}
+            for c in combos:
+                for v, hit_v in ((1, 1), (0, 0)):
+                    m = (xs[:, c] == v).all(axis=1)
+                    h, tot = int((m & (ys == hit_v)).sum()), int(m.sum())
+                    if h == 0:
+                        continue
+                    r = h / tot
+                    hi_side, lo_side = ("long", "short") if v == 1 else ("short", "long")
+                    if r >= 0.8:
+                        sides[hi_side].append((c, v))
+                    elif r <= 0.2:
+                        sides[lo_side].append((c, v))
+            for row in range(99 + lo, min(104 + lo, n)):
+                hit = {sd: any((x[row, c] == v).all() for c, v in rs) for sd, rs in sides.items()}
+                if hit["long"] or hit["short"]:
+                    want[(t, f, ts[row])] = "short" if hit["short"] else "long"
+            f += 1
+    assert want
+    got = {(r.ticker, r.fold, pd.Timestamp(r.ts)): r.side for r in mining.fold_signals(spark, small_dir).collect()}
+    assert got == {(t, f, pd.Timestamp(d)): s for (t, f, d), s in want.items()}
+
+
+@pytest.mark.parametrize("wide", [False, True])
+def test_one_pass_signals_equal_stepwise_signals(spark, small_dir, wide):
+    from tickwise.operators import indicators as ind
+    from tickwise.operators import rules
+    from tickwise.sources.bars import bars
+
+    b = bars(spark, small_dir)
+    table, flags = (feats.features_wide(b), list(feats.WIDE_FLAGS)) if wide else (feats.six_flags(b), list(feats.SIX_FLAGS))
+    rows = ind.shift_label(table, "isUp_close", -1, drop_unlabelled=False)
+    label = "predict_isUp_close"
+    stepwise = rules.fold_signals(rows, rules.select_rules(rules.fold_rule_counts(rows, flags, label)), flags)
+    one_pass = rules.selected_fold_signals(rows, flags, label)
+    want = sorted(tuple(r) for r in stepwise.collect())
+    assert want
+    assert sorted(tuple(r) for r in one_pass.collect()) == want
+
+
 def _ledger(g: pd.DataFrame):
     side, entry, ets, out = None, None, None, []
     for ts, p, s in zip(g["ts"], g["close"], g["score"]):

@@ -21,6 +21,7 @@ LABEL = "predict_isUp_close"
 SINGLE_MAX_LEN = 2
 FOLD_MAX_LEN = 3
 TRAIN, STEP = 100, 5
+HIGH, LOW = 0.8, 0.2
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def walk_forward_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.walk_forward_profit(folds, _fold_profit(spark, data_dir))
 
 
-def walk_forward_rule_backtest(spark: SparkSession, data_dir: str, last: int = 3000, max_len: int = 2,
+def walk_forward_rule_backtest(spark: SparkSession, data_dir: str, last: int = 3000, max_len: int = 3,
                                train: int = TRAIN, step: int = STEP) -> DataFrame:
     """The whole walk-forward job on the wide feature table.
 
@@ -133,16 +134,19 @@ def walk_forward_rule_backtest(spark: SparkSession, data_dir: str, last: int = 3
     wide = cut_lineage(feats.features_wide(b).select("ticker", "ts", "pctChange_close", *feats.WIDE_FLAGS))
     rows = ind.shift_label(wide, "isUp_close", -1, drop_unlabelled=False)
     flags = list(feats.WIDE_FLAGS)
-    selected = rules.select_rules(rules.fold_rule_counts(rows, flags, LABEL, train, step, max_len))
-    signals = rules.fold_signals(rows, selected, flags, train, step, max_len)
+    signals = rules.selected_fold_signals(rows, flags, LABEL, train, step, max_len, high=HIGH, low=LOW)
     profit = rules.fold_profit(signals, wide.select("ticker", "ts", "pctChange_close"))
-    folds = rules.walk_forward_folds(wide, train, step)
-    by_side = profit.groupBy("ticker").agg(
+    per_fold = profit.groupBy("ticker", "fold").agg(
+        F.sum("trades").alias("trades"),
         F.sum(F.when(F.col("side") == "long", F.col("profit"))).alias("long_profit"),
         F.sum(F.when(F.col("side") == "short", F.col("profit"))).alias("short_profit"))
-    return rules.walk_forward_profit(folds, profit).join(by_side, "ticker", "left").select(
-        "ticker", "folds", "trades", F.coalesce("long_profit", F.lit(0.0)).alias("long_profit"),
-        F.coalesce("short_profit", F.lit(0.0)).alias("short_profit"), "total_profit")
+    folds = rules.walk_forward_folds(wide, train, step).select("ticker", "fold")
+    return (folds.join(per_fold, ["ticker", "fold"], "left").groupBy("ticker")
+            .agg(F.count(F.lit(1)).alias("folds"),
+                 F.coalesce(F.sum("trades"), F.lit(0)).cast("bigint").alias("trades"),
+                 F.coalesce(F.sum("long_profit"), F.lit(0.0)).alias("long_profit"),
+                 F.coalesce(F.sum("short_profit"), F.lit(0.0)).alias("short_profit"))
+            .withColumn("total_profit", F.col("long_profit") + F.col("short_profit")))
 
 
 def single_window_exploration(spark: SparkSession, data_dir: str, last: int = 100, max_len: int = 2,
