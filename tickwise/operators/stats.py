@@ -7,10 +7,12 @@ single grouped aggregation covers every column.  Pairwise statistics are
 aggregate expressions per column pair -- bounded by the column count, never
 by pairing rows.
 
-Quartiles are exact (``percentile``, linear interpolation between order
-statistics, as pandas and DuckDB do); ``exact=False`` switches to
-``percentile_approx`` for columns too large to hold one group's distinct
-values in a task.
+Quartiles are exact (linear interpolation between order statistics, as
+pandas and DuckDB do) and computed by ``quantiles`` without holding a group's
+values in one task: distinct values are counted, range-partitioned by
+(group, value) so a large group spans many tasks, and the order statistics
+are found from per-partition counts.  ``exact=False`` switches to
+``percentile_approx`` in one aggregation.
 """
 
 from __future__ import annotations
@@ -25,9 +27,51 @@ from pyspark.sql import types as T
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _q(col: Column, probs: Sequence[float], exact: bool) -> Column:
-    arr = F.array(*[F.lit(p) for p in probs])
-    return F.percentile(col, arr) if exact else F.percentile_approx(col, arr, 100000)
+def quantiles(long: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
+              exact: bool = True, name: str = "_q") -> DataFrame:
+    """Per group, the ``probs`` quantiles of ``value`` (NULLs ignored) as one array column ``name``.
+
+    Exact quantiles interpolate linearly between the order statistics at
+    floor and ceil of (n - 1) * p.  The distinct (group, value) counts are
+    range-partitioned on (group, value); each partition's count per group
+    gives the rank where that partition starts, a running count inside the
+    partition gives each value's ranks, and only the values at the wanted
+    ranks are kept.  No task holds more than one range partition, however
+    large a group is.
+    """
+    groups = list(groups)
+    rows = long.filter(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
+    if not exact:
+        arr = F.array(*[F.lit(float(p)) for p in probs])
+        return rows.groupBy(*groups).agg(F.percentile_approx("_v", arr, 100000).alias(name))
+    spark = long.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counted.repartitionByRange(n_parts, *groups, "_v").withColumn("_pid", F.spark_partition_id())
+    blocks = ranged.groupBy("_pid", *groups).agg(F.sum("_c").alias("_bc"))
+    by_group = Window.partitionBy(*groups)
+    blocks = blocks.select(
+        "_pid", *groups,
+        (F.sum("_bc").over(by_group.orderBy("_pid")) - F.col("_bc")).alias("_before"),
+        F.sum("_bc").over(by_group).alias("_n"))
+    inside = Window.partitionBy("_pid", *groups).orderBy("_v")
+    ranks = (ranged.join(blocks, ["_pid", *groups])
+             .withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
+             .withColumn("_start", F.col("_end") - F.col("_c")))
+    h = [(F.col("_n") - 1) * F.lit(float(p)) for p in probs]
+    targets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"),
+                                 (F.floor(x) if side == 0 else F.ceil(x)).cast("long").alias("rank"),
+                                 (x - F.floor(x)).alias("frac"))
+                        for i, x in enumerate(h) for side in (0, 1)])
+    hit = F.filter(targets, lambda t: (t["rank"] >= F.col("_start")) & (t["rank"] < F.col("_end")))
+    picked = ranks.select(*groups, "_v", F.explode(hit).alias("_t"))
+    per_prob = picked.groupBy(*groups, "_t.i").agg(
+        F.max(F.when(F.col("_t.side") == 0, F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("_t.side") == 1, F.col("_v"))).alias("_hi"),
+        F.max("_t.frac").alias("_f"))
+    q = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f")
+    return per_prob.groupBy(*groups).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("i", q.alias("q")))), lambda t: t["q"]).alias(name))
 
 
 def unpivot(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "column_name",
@@ -70,18 +114,20 @@ def profile_table(df: DataFrame, measures: Sequence[str], label: str | None = No
     for c in measures:
         x = F.col(c)
         aggs += [F.count(x).alias(f"{c}__n"), F.count_if(x.isNull()).alias(f"{c}__nulls"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"), _q(x, QUARTILES, exact).alias(f"{c}__q"),
-                 F.max(x).alias(f"{c}__max")]
+                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
     wide = df.agg(*aggs)
     dtypes = dict(df.dtypes)
     rows = [F.struct(
         F.lit(c).alias("column_name"), F.lit(dtypes[c]).alias("dtype"), F.col(f"{c}__n").cast("bigint").alias("n"),
         F.col(f"{c}__nulls").cast("bigint").alias("nulls"), F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"),
-        F.col(f"{c}__min").cast("double").alias("min"), F.col(f"{c}__q")[0].alias("q1"), F.col(f"{c}__q")[1].alias("median"),
-        F.col(f"{c}__q")[2].alias("q3"), F.col(f"{c}__max").cast("double").alias("max"),
+        F.col(f"{c}__min").cast("double").alias("min"), F.col(f"{c}__max").cast("double").alias("max"),
         F.lit(None).cast("bigint").alias("n_distinct"), F.lit(None).cast("string").alias("top"),
         F.lit(None).cast("bigint").alias("top_freq")) for c in measures]
-    out = wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    q = quantiles(unpivot(df.select(*measures), measures), ["column_name"], "value", QUARTILES, exact)
+    out = (wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+           .join(q, "column_name", "left")
+           .select("column_name", "dtype", "n", "nulls", "mean", "std", "min", F.col("_q")[0].alias("q1"),
+                   F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max", "n_distinct", "top", "top_freq"))
     if label is None:
         return out
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_f"))
@@ -101,10 +147,10 @@ def profile_table(df: DataFrame, measures: Sequence[str], label: str | None = No
 
 def iqr_fences(df: DataFrame, measures: Sequence[str], k: float = 1.5, exact: bool = True) -> DataFrame:
     """Per column: q1, q3 and the fences q1 - k * IQR and q3 + k * IQR (one small row per column)."""
-    wide = df.agg(*[_q(F.col(c), (0.25, 0.75), exact).alias(c) for c in measures])
-    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c)[0].alias("q1"), F.col(c)[1].alias("q3"))
-                              for c in measures]))
-    return (wide.select(rows.alias("r")).select("r.*")
+    names = df.sparkSession.createDataFrame([(c,) for c in measures], "column_name string")
+    q = quantiles(unpivot(df.select(*measures), measures), ["column_name"], "value", (0.25, 0.75), exact)
+    return (names.join(q, "column_name", "left")
+            .select("column_name", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
             .withColumn("lower", F.col("q1") - k * (F.col("q3") - F.col("q1")))
             .withColumn("upper", F.col("q3") + k * (F.col("q3") - F.col("q1"))))
 
@@ -121,12 +167,13 @@ def iqr_outlier_counts(df: DataFrame, measures: Sequence[str], k: float = 1.5, e
 
 def iqr_clip(df: DataFrame, measures: Sequence[str], k: float = 1.5, exact: bool = True) -> DataFrame:
     """Every measure clipped into its fences; NULL stays NULL and other columns are untouched."""
-    wide = df.agg(*[_q(F.col(c), (0.25, 0.75), exact).alias(f"{c}__q") for c in measures])
+    fences = iqr_fences(df, measures, k, exact)
+    wide = fences.groupBy().pivot("column_name", list(measures)).agg(
+        F.first("lower").alias("lo"), F.first("upper").alias("hi"))
     j = df.withColumn("_k", F.lit(0)).join(F.broadcast(wide.withColumn("_k", F.lit(0))), "_k")
     out = {}
     for c in measures:
-        q1, q3 = F.col(f"{c}__q")[0], F.col(f"{c}__q")[1]
-        lo, hi = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+        lo, hi = F.col(f"{c}_lo"), F.col(f"{c}_hi")
         x = F.col(c)
         out[c] = F.when(x.isNull(), x).when(x < lo, lo).when(x > hi, hi).otherwise(x)
     return j.withColumns(out).select(*df.columns)
@@ -259,7 +306,7 @@ def class_histogram(df: DataFrame, measures: Sequence[str], label: str, bins: in
 def class_box_stats(df: DataFrame, measures: Sequence[str], label: str, k: float = 1.5, exact: bool = True) -> DataFrame:
     """Quartiles, whiskers (most extreme values within the fences) and outside counts per column and class."""
     long = unpivot(df.select(label, *measures), measures, keep=[label]).filter(F.col("value").isNotNull())
-    q = long.groupBy("column_name", label).agg(_q(F.col("value"), QUARTILES, exact).alias("_q")).select(
+    q = quantiles(long, ["column_name", label], "value", QUARTILES, exact).select(
         "column_name", label, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     lo = F.col("q1") - k * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + k * (F.col("q3") - F.col("q1"))

@@ -90,13 +90,12 @@ def mine_rules_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's long and short rules by hit ratio."""
-    return rules.select_rules(_mined_by_fold(spark, data_dir)).select("ticker", "fold", "rule_id", "side")
+    return rules.select_rules(_mined_by_fold(spark, data_dir), high=HIGH, low=LOW).select("ticker", "fold", "rule_id", "side")
 
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _fold_rows(spark, data_dir)
-    selected = rules.select_rules(rules.mine_rules_by_fold(rows, feats.SIX_FLAGS, LABEL, TRAIN, STEP, FOLD_MAX_LEN))
-    return rules.fold_signals(rows, selected, feats.SIX_FLAGS, TRAIN, STEP, FOLD_MAX_LEN)
+    return rules.selected_fold_signals(rows, feats.SIX_FLAGS, LABEL, TRAIN, STEP, FOLD_MAX_LEN, high=HIGH, low=LOW)
 
 
 def fold_signals(spark: SparkSession, data_dir: str) -> DataFrame:
