@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.operators.stats import quantiles, unpivot
 from tickwise.sources.news import normalize_stock
 
 # A small finance word lexicon (word, score in [-1, 1]) used when the caller supplies none.
@@ -81,14 +82,23 @@ def news_sentiment(news: DataFrame, lexicon: DataFrame, alpha: float = 15.0, max
 
 
 def daily_summary(news: DataFrame) -> DataFrame:
-    """Per (stock, session day): item count and mean and median of both sentiments, NULL scores skipped."""
+    """Per (stock, session day): item count and mean and median of both sentiments, NULL scores skipped.
+
+    Medians are exact and come from ``quantiles``, so one busy stock-day is
+    spread over many tasks rather than held in one.
+    """
     rows = news.filter(F.col("check_day").isNotNull())
-    return rows.groupBy("stock", "check_day").agg(
+    keys = ["stock", "check_day"]
+    means = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_items"),
         F.avg("sentiment_summary").alias("sentiment_summary_avg"),
-        F.percentile("sentiment_summary", F.lit(0.5)).alias("sentiment_summary_med"),
-        F.avg("sentiment_title").alias("sentiment_title_avg"),
-        F.percentile("sentiment_title", F.lit(0.5)).alias("sentiment_title_med"),
-    ).withColumn("id", F.concat_ws("_", "stock", F.date_format("check_day", "yyyy-MM-dd"))).select(
+        F.avg("sentiment_title").alias("sentiment_title_avg"))
+    long = unpivot(rows.select(*keys, "sentiment_summary", "sentiment_title"),
+                   ["sentiment_summary", "sentiment_title"], keep=keys, name="score")
+    med = quantiles(long, [*keys, "score"], "value", (0.5,)).groupBy(*keys).agg(
+        F.max(F.when(F.col("score") == "sentiment_summary", F.col("_q")[0])).alias("sentiment_summary_med"),
+        F.max(F.when(F.col("score") == "sentiment_title", F.col("_q")[0])).alias("sentiment_title_med"))
+    return means.join(med, keys, "left").withColumn(
+        "id", F.concat_ws("_", "stock", F.date_format("check_day", "yyyy-MM-dd"))).select(
         "id", "stock", "check_day", "n_items", "sentiment_summary_avg", "sentiment_summary_med",
         "sentiment_title_avg", "sentiment_title_med")
