@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.session import cut_lineage
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -37,7 +39,7 @@ def quantiles(long: DataFrame, groups: Sequence[str], value: str, probs: Sequenc
     gives the rank where that partition starts, a running count inside the
     partition gives each value's ranks, and only the values at the wanted
     ranks are kept.  No task holds more than one range partition, however
-    large a group is.
+    large a group is.  The ranged counts are checkpointed (an eager job).
     """
     groups = list(groups)
     rows = long.filter(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
@@ -47,7 +49,9 @@ def quantiles(long: DataFrame, groups: Sequence[str], value: str, probs: Sequenc
     spark = long.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = rows.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = counted.repartitionByRange(n_parts, *groups, "_v").withColumn("_pid", F.spark_partition_id())
+    # Range bounds come from a sample, so the partition ids are only stable
+    # within one evaluation: materialise them once for both uses below.
+    ranged = cut_lineage(counted.repartitionByRange(n_parts, *groups, "_v").withColumn("_pid", F.spark_partition_id()))
     blocks = ranged.groupBy("_pid", *groups).agg(F.sum("_c").alias("_bc"))
     by_group = Window.partitionBy(*groups)
     blocks = blocks.select(
