@@ -57,13 +57,12 @@ def news_sentiment(news: DataFrame, lexicon: DataFrame, alpha: float = 15.0, max
     """Title and summary scores: the summed word scores s of the whole text, squashed to
     ``s / sqrt(s * s + alpha)``.  Texts without lexicon words score 0.
 
-    The lexicon is broadcast; it is a caller-supplied word list whose size is
-    checked against ``max_lexicon``.
+    The lexicon is a caller-supplied word list: it is broadcast when its size
+    is at most ``max_lexicon`` words and joined by a shuffle on the word
+    otherwise (a very common word is then split by the skew-join handling of
+    adaptive execution).
     """
-    n = lexicon.count()
-    if n > max_lexicon:
-        raise ValueError(f"lexicon of {n} words is larger than {max_lexicon}")
-    words = F.broadcast(lexicon)
+    words = F.broadcast(lexicon) if lexicon.count() <= max_lexicon else lexicon
     parts = []
     for field in ("title", "summary"):
         toks = news.select("article_id", F.explode(F.split(F.lower(F.coalesce(F.col(field), F.lit(""))),
