@@ -245,7 +245,8 @@ def grid_search_cv(rows: DataFrame, measures: Sequence[str], reg_params=(0.0, 0.
     """Five-fold cross-validated accuracy of a scaled logistic regression over a parameter grid.
 
     Folds come from a hash of the id, so they do not depend on partitioning.
-    The best setting is refitted on all training rows and scored on the test rows.
+    Up to four settings are fitted at once, each fit a distributed job.  The
+    best setting is refitted on all training rows and scored on the test rows.
     """
     train, test = split_rows(rows)
     lr = LogisticRegression(maxIter=50)
@@ -253,8 +254,9 @@ def grid_search_cv(rows: DataFrame, measures: Sequence[str], reg_params=(0.0, 0.
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).addGrid(lr.elasticNetParam, list(elastic)).build()
     ev = MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label")
     fold = (F.floor(hash_fraction("sample_id", seed + 1) * folds)).cast("int")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=ev, numFolds=folds, foldCol="fold", seed=seed)
-    model = cv.fit(train.withColumn("fold", fold))
+    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=ev, numFolds=folds, foldCol="fold", seed=seed,
+                        parallelism=min(len(grid), 4))
+    model = cv.fit(train.withColumn("fold", fold).cache())
     best = int(np.argmax(model.avgMetrics))
     test_acc = ev.evaluate(model.bestModel.transform(test))
     rows_out = [(float(g[lr.regParam]), float(g[lr.elasticNetParam]), float(m), i == best, test_acc if i == best else None)
