@@ -56,3 +56,23 @@ SELECT q.column_name, q.outcome, q1, median, q3,
        max(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1) AND value <= q3 + 1.5 * (q3 - q1)) AS whisker_hi,
        count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS n_out
 FROM long JOIN q USING (column_name, outcome) GROUP BY q.column_name, q.outcome, q1, median, q3"""
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(f"""
+SELECT '{a}' AS col_a, '{b}' AS col_b,
+       CASE WHEN count(*) < 2 OR var_samp({a}) = 0 OR var_samp({b}) = 0 THEN NULL ELSE corr({a}, {b}) END AS corr
+FROM setup_samples WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
+    for a in MEASURES for b in MEASURES)
+
+PROFILE_TABLE_SQL = " UNION ALL ".join(f"""
+SELECT '{m}' AS column_name, 'double' AS dtype, count({m}) AS n, count(*) - count({m}) AS nulls,
+       avg({m}) AS mean, stddev_samp({m}) AS std, min({m}) AS min, quantile_cont({m}, 0.25) AS q1,
+       quantile_cont({m}, 0.5) AS median, quantile_cont({m}, 0.75) AS q3, max({m}) AS max,
+       CAST(NULL AS BIGINT) AS n_distinct, CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS top_freq
+FROM setup_samples""" for m in MEASURES) + """
+UNION ALL
+SELECT 'outcome', 'string', count(outcome), count(*) - count(outcome),
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       (SELECT count(DISTINCT outcome) FROM setup_samples),
+       (SELECT outcome FROM setup_samples WHERE outcome IS NOT NULL GROUP BY outcome ORDER BY count(*) DESC, outcome LIMIT 1),
+       (SELECT count(*) FROM setup_samples WHERE outcome IS NOT NULL GROUP BY outcome ORDER BY count(*) DESC, outcome LIMIT 1)
+FROM setup_samples"""
