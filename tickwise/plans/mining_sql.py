@@ -42,3 +42,17 @@ BEST_RULES_SQL = _MINED + """
 SELECT ticker, direction, rule_id, predicted_true_pct, predicted_true FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker, direction ORDER BY predicted_true_pct DESC, cand_order) AS rn
   FROM m WHERE predicted_true >= 2) WHERE rn = 1"""
+
+
+def _matches(combo: tuple[str, ...], direction: str) -> str:
+    v = 1 if direction == "UP" else 0
+    text = str(combo) + direction.lower()
+    cond = " AND ".join(f"{f} = {v}" for f in combo)
+    return f"SELECT ticker, ts, md5('{text.replace(chr(39), chr(39) * 2)}') AS rule_id FROM r WHERE {cond}"
+
+
+RULE_MATCH_DATES_SQL = _MINED + """,
+hits AS (""" + " UNION ALL ".join(_matches(c, d) for c in _COMBOS for d in ("UP", "DOWN")) + """)
+SELECT m.ticker, m.rule_id, list(hits.ts ORDER BY hits.ts) AS predicted_trade_dates
+FROM m JOIN hits ON m.ticker = hits.ticker AND m.rule_id = hits.rule_id
+GROUP BY m.ticker, m.rule_id"""

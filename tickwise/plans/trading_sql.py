@@ -59,3 +59,21 @@ SELECT ticker, CAST(sum(trade_pl) AS BIGINT) AS profit, sum(best) AS best_sum, s
        count(*) FILTER (WHERE trade_pl > 0) AS good, count(*) FILTER (WHERE trade_pl < 0) AS bad, count(*) AS total,
        count(*) FILTER (WHERE worst < 0 AND best >= 3 * -worst) AS good_ratio
 FROM t GROUP BY ticker"""
+
+BEST_WORST_SCORE_SQL = "WITH b AS (" + SCORE_BUCKET_STATS_SQL + """)
+SELECT ticker,
+       CAST(arg_max(score, (mean, -score)) AS INTEGER) AS best_score, max(mean) AS best_mean,
+       CAST(arg_min(score, (mean, score)) AS INTEGER) AS worst_score, min(mean) AS worst_mean
+FROM b WHERE mean IS NOT NULL GROUP BY ticker"""
+
+BAND_SIGNALS_SQL = "WITH " + BARS_CTE + """,
+r AS (SELECT *, CASE WHEN idx >= 19 THEN avg(close) OVER w END AS m,
+             CASE WHEN idx >= 19 THEN stddev_pop(close) OVER w END AS sd
+      FROM s WINDOW w AS (PARTITION BY ticker ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+g AS (SELECT ticker, ts, CAST(CASE WHEN close < m - 2 * sd THEN 1 WHEN close > m + 2 * sd THEN -1 ELSE 0 END AS INTEGER)
+             AS signal FROM r)
+SELECT ticker, ts, signal,
+       CAST(CASE WHEN last_value(CASE WHEN signal <> 0 THEN signal END IGNORE NULLS) OVER (
+            PARTITION BY ticker ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) = 1 THEN 1 ELSE 0 END
+            AS INTEGER) AS position
+FROM g"""
