@@ -120,3 +120,18 @@ u AS (SELECT ticker, ts, CASE WHEN (prev_close > 0 AND close > prev_close) OR (p
                               THEN 1 ELSE 0 END AS isUp_close FROM s),
 l AS (SELECT *, lead(isUp_close) OVER (PARTITION BY ticker ORDER BY ts) AS predict_isUp_close FROM u)
 SELECT ticker, ts, isUp_close, predict_isUp_close FROM l WHERE predict_isUp_close IS NOT NULL"""
+
+BAR_EXTRACT_REPORT_SQL = "WITH " + BARS_CTE + """,
+lines AS (SELECT *, upper(regexp_replace(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g'), '^\\^', '')) AS norm FROM bar_lines),
+per_file AS (SELECT file_id, min(norm) AS ticker, count(*) AS n_lines,
+                    count(*) FILTER (WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL) AS n_gaps,
+                    min(ts) AS first_ts, max(ts) AS last_ts
+             FROM lines GROUP BY file_id),
+repeats AS (SELECT file_id, sum(c - 1) AS n_repeats FROM (
+              SELECT file_id, count(*) AS c FROM bar_lines
+              GROUP BY ts, open, high, low, close, adjclose, volume, ticker, file_name, landed_at, file_id)
+            GROUP BY file_id),
+won AS (SELECT file_id, count(*) AS n_won FROM bars GROUP BY file_id)
+SELECT p.file_id, p.ticker, CAST(p.n_lines AS BIGINT) AS n_lines, CAST(coalesce(r.n_repeats, 0) AS BIGINT) AS n_repeats,
+       CAST(p.n_gaps AS BIGINT) AS n_gaps, CAST(coalesce(w.n_won, 0) AS BIGINT) AS n_won, p.first_ts, p.last_ts
+FROM per_file p LEFT JOIN repeats r ON p.file_id = r.file_id LEFT JOIN won w ON p.file_id = w.file_id"""

@@ -77,3 +77,9 @@ SELECT ticker, ts, signal,
             PARTITION BY ticker ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) = 1 THEN 1 ELSE 0 END
             AS INTEGER) AS position
 FROM g"""
+
+SCORE_DIRECTION_SQL = "WITH " + BARS_CTE + FLAGS_CTE + ", bw AS (" + BEST_WORST_SCORE_SQL + """)
+SELECT fs.ticker, fs.ts, CAST(fs.rules_binary_features_sum AS INTEGER) AS score,
+       CAST(CASE WHEN fs.rules_binary_features_sum = bw.best_score THEN 2
+                 WHEN fs.rules_binary_features_sum = bw.worst_score THEN 1 ELSE 0 END AS INTEGER) AS direction
+FROM fs LEFT JOIN bw ON fs.ticker = bw.ticker"""

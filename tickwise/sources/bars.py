@@ -115,7 +115,7 @@ def bar_extract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "bar_lines")
     lines = raw.withColumn("ticker", normalize_symbol("ticker"))
     per_file = lines.groupBy("file_id").agg(
-        F.first("ticker").alias("ticker"),
+        F.min("ticker").alias("ticker"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(is_gap()).alias("n_gaps"),
         F.min("ts").alias("first_ts"),
