@@ -32,3 +32,12 @@ FROM d WHERE check_day IS NOT NULL GROUP BY stock, check_day"""
 
 CLEAN_NEWS_SQL = "WITH " + CLEAN_NEWS_CTE + """
 SELECT article_id, stock, published_at, title, summary, sentiment_title, sentiment_summary, n_fetches FROM cn"""
+
+NEWS_RELEVANCE_SQL = "WITH " + CLEAN_NEWS_CTE + """,
+names AS (SELECT upper(trim(ticker)) AS t, lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS nm FROM instruments),
+j AS (SELECT cn.article_id, cn.stock, names.t, names.nm, lower(coalesce(cn.summary, '')) AS txt
+      FROM cn LEFT JOIN names ON cn.stock = names.t),
+k AS (SELECT article_id, stock, t,
+             coalesce(nm IS NOT NULL AND (contains(txt, nm) OR contains(txt, regexp_split_to_array(nm, '\\s+')[1])), false) AS m
+      FROM j)
+SELECT article_id, stock, bool_or(m) AS matched_name FROM k WHERE t IS NULL OR m GROUP BY article_id, stock"""

@@ -83,3 +83,11 @@ SELECT fs.ticker, fs.ts, CAST(fs.rules_binary_features_sum AS INTEGER) AS score,
        CAST(CASE WHEN fs.rules_binary_features_sum = bw.best_score THEN 2
                  WHEN fs.rules_binary_features_sum = bw.worst_score THEN 1 ELSE 0 END AS INTEGER) AS direction
 FROM fs LEFT JOIN bw ON fs.ticker = bw.ticker"""
+
+TARGET_CORRELATION_SQL = "WITH " + BARS_CTE + FLAGS_CTE + """,
+c AS (""" + " UNION ALL ".join(
+    f"SELECT ticker, '{f}' AS flag, CASE WHEN count(*) < 2 OR var_samp({f}) = 0 OR var_samp(close) = 0 THEN NULL "
+    f"ELSE corr({f}, close) END AS corr FROM fs GROUP BY ticker"
+    for f in ("isUp_open", "isUp_high", "isUp_low", "isUp_close", "isUp_adjclose", "isUp_volume")) + """)
+SELECT ticker, flag, corr, CASE WHEN corr >= 0.1 THEN 'up' ELSE 'down' END AS direction
+FROM c WHERE corr >= 0.1 OR corr <= -0.1"""
