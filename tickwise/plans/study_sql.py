@@ -76,3 +76,13 @@ SELECT 'outcome', 'string', count(outcome), count(*) - count(outcome),
        (SELECT outcome FROM setup_samples WHERE outcome IS NOT NULL GROUP BY outcome ORDER BY count(*) DESC, outcome LIMIT 1),
        (SELECT count(*) FROM setup_samples WHERE outcome IS NOT NULL GROUP BY outcome ORDER BY count(*) DESC, outcome LIMIT 1)
 FROM setup_samples"""
+
+CLASS_HISTOGRAM_SQL = f"""
+WITH long AS (UNPIVOT (SELECT outcome, {_M} FROM setup_samples) ON {_M} INTO NAME column_name VALUE value),
+r AS (SELECT column_name, min(value) AS lo, max(value) AS hi FROM long GROUP BY column_name),
+b AS (SELECT long.column_name, outcome, r.lo, r.hi,
+             CASE WHEN r.hi = r.lo THEN 1 ELSE least(20, CAST(floor((value - r.lo) / (r.hi - r.lo) * 20) AS INTEGER) + 1) END AS bin
+      FROM long JOIN r ON long.column_name = r.column_name)
+SELECT column_name, outcome, bin, lo + (bin - 1) * ((hi - lo) / 20) AS lo, lo + bin * ((hi - lo) / 20) AS hi,
+       count(*) AS n
+FROM b GROUP BY column_name, outcome, bin, b.lo, b.hi"""
