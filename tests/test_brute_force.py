@@ -152,6 +152,25 @@ def test_trade_ledger_equals_plain_loop(spark, odd_dir):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_ledger_summary_equals_plain_totals(spark, odd_dir):
+    bars = _six_flags(_clean(odd_dir))
+    bars["score"] = bars[[f"isUp_{c}" for c in feats.SIX_UP_FIELDS]].sum(axis=1)
+    want = {}
+    for t, g in bars.groupby("ticker"):
+        trades = _ledger(g)
+        if not trades:
+            continue
+        profits = [m for *_, m in trades if m is not None]
+        losses = [m for m in profits if m < 0]
+        want[t] = (round(sum(profits), 6) if profits else None, len(trades), sum(m >= 0 for m in profits), len(losses),
+                   round(max(profits), 6) if profits else None, round(min(losses), 6) if losses else None)
+    assert want
+    r6 = lambda v: None if v is None else round(v, 6)
+    got = {r.ticker: (r6(r.total_profit), r.closed, r.good, r.bad, r6(r.max_profit), r6(r.max_loss))
+           for r in trading.ledger_summary(spark, odd_dir).collect()}
+    assert got == want
+
+
 def _ewm(x, a, min_count=1):
     out, y, seen = [], None, 0
     for v in x:
