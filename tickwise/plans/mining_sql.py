@@ -58,6 +58,15 @@ FROM m JOIN hits ON m.ticker = hits.ticker AND m.rule_id = hits.rule_id
 GROUP BY m.ticker, m.rule_id"""
 
 
+BEST_RULE_BARS_SQL = _MINED + """,
+best AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, direction ORDER BY predicted_true_pct DESC, cand_order) AS rn
+  FROM m WHERE predicted_true >= 2) WHERE rn = 1),
+hits AS (""" + " UNION ALL ".join(_matches(c, d) for c in _COMBOS for d in ("UP", "DOWN")) + """)
+SELECT best.ticker, best.direction, hits.ts, bars.close
+FROM best JOIN hits ON best.ticker = hits.ticker AND best.rule_id = hits.rule_id
+JOIN bars ON bars.ticker = hits.ticker AND bars.ts = hits.ts"""
+
 # ---------------------------------------------------------------- walk-forward
 
 _FOLD_COMBOS = [c for k in (1, 2, 3) for c in combinations(SIX, k)]
