@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the news jobs."""
 
+from tickwise.plans.series_sql import BARS_CTE
+
 CLEAN_NEWS_CTE = """
 latest AS (
   SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY fetched_at DESC) AS rn,
@@ -41,3 +43,9 @@ k AS (SELECT article_id, stock, t,
              coalesce(nm IS NOT NULL AND (contains(txt, nm) OR contains(txt, regexp_split_to_array(nm, '\\s+')[1])), false) AS m
       FROM j)
 SELECT article_id, stock, bool_or(m) AS matched_name FROM k WHERE t IS NULL OR m GROUP BY article_id, stock"""
+
+NEWS_BAR_SUMMARY_SQL = "WITH " + BARS_CTE + ", ds AS (" + NEWS_DAILY_SUMMARY_SQL + """)
+SELECT ds.id, ds.stock, CAST(NULL AS TIMESTAMP) AS news_dt, ds.check_day, b.open, b.close, b.high, b.low, b.volume,
+       'UNCHECKED' AS change, ds.sentiment_summary_avg, ds.sentiment_summary_med, ds.sentiment_title_avg,
+       ds.sentiment_title_med
+FROM ds LEFT JOIN bars b ON b.ticker = ds.stock AND b.ts = ds.check_day"""
