@@ -67,6 +67,18 @@ def is_up_diff_expr(col: str | Column, w: WindowSpec) -> Column:
     return F.when(c > F.lag(c, 1).over(w), 1).otherwise(0)
 
 
+def mean_rose_expr(col: str | Column, n: int, w: WindowSpec) -> Column:
+    """1 where the n-row mean of ``col`` is larger than on the previous row, else 0 (never NULL).
+
+    Two consecutive full n-row frames differ by one row entering and one
+    leaving, so the mean rose exactly when the entering value exceeds the one
+    n rows back.  Comparing those two values is exact, where comparing two
+    floating-point means can flip on a tie depending on summation order.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when((F.row_number().over(w) > n) & (c > F.lag(c, n).over(w)), 1).otherwise(0)
+
+
 def signed_return(from_col: str | Column, to_col: str | Column, side: str = "long") -> Column:
     """Percent return of a move for a holder on ``side``, measured from the smaller price.
 

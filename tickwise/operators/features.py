@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.series import KEYS, ORDER, series_window
+from tickwise.functions.series import KEYS, ORDER, mean_rose_expr, series_window
 from tickwise.operators import indicators as ind
 from tickwise.operators.recursive import Recurrence, recurrences, rsi_flags
 
@@ -178,8 +178,9 @@ def features_trend(bars: DataFrame, keys=KEYS, order=ORDER) -> DataFrame:
     df = bars.withColumns({f"pctChange_{f}": ind.pct_change_expr(f, w) for f in ("open", "high", "low", "close")})
     df = df.withColumns({f"sma_{n}_{f}": ind.roll(F.avg, f, n, w) for n in (50, 100) for f in PRICE_FIELDS})
     df = df.withColumns({f"isUp_{f}": ind.is_up_diff_expr(f, w) for f in SIX_UP_FIELDS})
-    df = df.withColumns({f"isUp_{f}": ind.is_up_diff_expr(f, w)
-                         for f in ("sma_50_close", "sma_100_close", "pctChange_close")})
+    df = df.withColumns({"isUp_sma_50_close": mean_rose_expr("close", 50, w),
+                         "isUp_sma_100_close": mean_rose_expr("close", 100, w),
+                         "isUp_pctChange_close": ind.is_up_diff_expr("pctChange_close", w)})
     df = ind.flag_score(df, TREND_FLAGS, name="score")
     return ind.drop_incomplete(df, TREND_FEATURES)
 

@@ -135,3 +135,31 @@ won AS (SELECT file_id, count(*) AS n_won FROM bars GROUP BY file_id)
 SELECT p.file_id, p.ticker, CAST(p.n_lines AS BIGINT) AS n_lines, CAST(coalesce(r.n_repeats, 0) AS BIGINT) AS n_repeats,
        CAST(p.n_gaps AS BIGINT) AS n_gaps, CAST(coalesce(w.n_won, 0) AS BIGINT) AS n_won, p.first_ts, p.last_ts
 FROM per_file p LEFT JOIN repeats r ON p.file_id = r.file_id LEFT JOIN won w ON p.file_id = w.file_id"""
+
+
+# Trend features.  A full n-row mean rose from the previous row exactly when
+# the value entering the frame exceeds the one leaving it (n rows back), so the
+# two mean flags compare closes rather than two floating-point means.
+_TW = "PARTITION BY ticker ORDER BY ts"
+
+
+def _trend_sma(f, n):
+    return (f"CASE WHEN idx >= {n - 1} THEN avg({f}) OVER ({_TW} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) END "
+            f"AS sma_{n}_{f}")
+
+
+_TREND_PCT = ("open", "high", "low", "close")
+_TREND_SMA = [(n, f) for n in (50, 100) for f in ("close", "high", "low")]
+
+FEATURES_TREND_SQL = "WITH " + BARS_CTE + """,
+t AS (SELECT ticker, ts, idx, close, """ + ", ".join(
+    [f"({f} / nullif(lag({f}) OVER ({_TW}), 0) - 1) * 100 AS pctChange_{f}" for f in _TREND_PCT]
+    + [_trend_sma(f, n) for n, f in _TREND_SMA]
+    + [f"CASE WHEN {f} > lag({f}) OVER ({_TW}) THEN 1 ELSE 0 END AS up_{f}" for f in _SIX]) + """
+      FROM s),
+u AS (SELECT *, """ + ", ".join(
+    [f"CASE WHEN idx >= {n} AND close > lag(close, {n}) OVER ({_TW}) THEN 1 ELSE 0 END AS up_sma_{n}_close" for n in (50, 100)]
+    + [f"CASE WHEN pctChange_close > lag(pctChange_close) OVER ({_TW}) THEN 1 ELSE 0 END AS up_pctChange_close"]) + """ FROM t)
+SELECT ticker, ts, """ + ", ".join([f"pctChange_{f}" for f in _TREND_PCT] + [f"sma_{n}_{f}" for n, f in _TREND_SMA]) + """,
+       CAST(""" + " + ".join(f"up_{c}" for c in (*_SIX, "sma_50_close", "sma_100_close", "pctChange_close")) + """ AS INTEGER) AS score
+FROM u WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in [f"pctChange_{f}" for f in _TREND_PCT] + [f"sma_{n}_{f}" for n, f in _TREND_SMA])
