@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickwise.functions.rules import rule_id
-from tickwise.functions.series import signed_return
+from tickwise.functions.series import mean_rose_expr, series_window, signed_return
 from tickwise.operators import features as feats
 from tickwise.operators import indicators as ind
 from tickwise.operators import news as nw
@@ -144,3 +144,12 @@ def test_wide_features_shape(spark):
     df = feats.features_wide(_bars(spark, closes))
     assert len(feats.WIDE_FEATURES) == 94 and len(feats.WIDE_FLAGS) == 36
     assert df.count() == 160 - 112
+
+
+def test_mean_rose_is_exact_on_ties(spark):
+    # Three-bar means: 0.2, 0.2 (a tie that summation order can break), then higher, then lower.
+    closes = [0.1, 0.2, 0.3, 0.1, 0.5, 0.05]
+    rows = [("T", dt.date(2020, 1, 1) + dt.timedelta(days=i), c) for i, c in enumerate(closes)]
+    df = spark.createDataFrame(rows, "ticker string, ts date, close double")
+    got = [r.up for r in df.select("ts", mean_rose_expr("close", 3, series_window()).alias("up")).orderBy("ts").collect()]
+    assert got == [0, 0, 0, 0, 1, 0]
