@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import free_name, read
+from tickwise.session import cut_lineage
 
 BLOCKS = 4
 WIDTH = 64 // BLOCKS
@@ -97,10 +98,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     flips = [sum(1 << b for b in c) for i in range(radius // BLOCKS + 1) for c in combinations(range(WIDTH), i)]
     index = (items.select("item_id", F.col("shingles").alias("item_shingles"), _simhash("shingles").alias("item_print"))
              .withColumn("item_shingles", _numbered(F.col("item_shingles"))))
+    index = cut_lineage(index)
     entries = index.select("item_id", "item_print", F.explode(_blocks(F.col("item_print"))).alias("block")).select(
         "item_id", "item_print", F.explode(F.from_json(F.lit(str(flips)), "array<bigint>")).alias("flip"), "block").select(
         "item_id", "item_print", F.col("block").bitwiseXOR(F.col("flip")).alias("block"))
-    printed = windows.withColumn("print", _simhash("shingles"))
+    printed = cut_lineage(windows.withColumn("print", _simhash("shingles")))  # several expressions below read each print
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
     candidates = (printed.withColumn("block", F.explode(_blocks(F.col("print")))).join(entries, "block")
                   .withColumn("distance", distance).where(F.col("distance") <= radius).drop("block", "item_print", "print").distinct())
