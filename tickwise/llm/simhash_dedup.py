@@ -179,6 +179,8 @@ def keep_one_per_group(docs: DataFrame, words: int = 3, radius: int = 3, id_col:
     key, n, mark, root = (free_name(docs, c) for c in ("kept_id", "kept_rows", "kept_mark", "kept_root"))
     ids = cut_lineage(chosen.groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias(n)))
     rows = docs.join(ids, F.col(id_col).cast("long").eqNullSafe(F.col(key)))
+    if ids.where(F.col(n) > 1).isEmpty():
+        return rows.select(docs.columns)
     simhashed = F.pandas_udf(lambda texts: texts.map(lambda t: simhash(t, words)), "long")
     roots = chosen.select(F.col("doc_id").alias(key), F.col("fingerprint").alias(mark), F.col("root").alias(root)).distinct()
     repeated = rows.where(F.col(n) > 1).drop(key, n).withColumn(mark, simhashed(text_col)).alias("r").join(
