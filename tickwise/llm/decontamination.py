@@ -25,6 +25,9 @@ WIDTH = 64 // BLOCKS
 BROADCAST_SHINGLES = 2_000_000
 """Benchmark shingles up to this many (about 100 MB) are broadcast; more are joined by a shuffle."""
 
+BROADCAST_IDS = 1_000_000
+"""Ids of found documents up to this many (about 30 MB) are broadcast; more are joined by a shuffle."""
+
 
 def _words(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
@@ -121,6 +124,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
     key = free_name(docs, "found_id")
     found = benchmark_matches(docs, benchmark, similarity, words, radius, id_col, text_col).select(
         F.col("doc_id").alias(key)).distinct()
+    found = cut_lineage(found)
+    if found.count() <= BROADCAST_IDS:
+        found = F.broadcast(found)
     return docs.join(found, F.col(id_col).eqNullSafe(F.col(key)), "left_anti").select(docs.columns)
 
 
