@@ -23,11 +23,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import free_name, map_batches, read
+from tickwise.llm.common import free_name, map_batches, portions, read
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 """How byte-level vocabularies of this family cut a text before merging."""
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 500_000
 """Encoded words that a worker remembers before it starts afresh; it bounds memory, not results."""
 _NEVER = 1 << 40
 _SINGLE = re.compile(r"(?<=\S)(?= \S)")
@@ -173,10 +173,11 @@ class Encoder:
         A text is cut before every space that stands alone between other characters.  No word of the
         vocabulary's pattern crosses such a cut, and most of the chunks have been seen before.
         """
-        cut = [_chunks(t) for t in texts]
-        self._learn_chunks(set(chain.from_iterable(cut)))
-        for chunks in cut:
-            yield np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), "<u4")
+        for part in portions(texts):
+            cut = [_chunks(t) for t in part]
+            self._learn_chunks(set(chain.from_iterable(cut)))
+            for chunks in cut:
+                yield np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that aren't UTF-8 become U+FFFD."""

@@ -44,6 +44,19 @@ def _arrow_type(kind: T.DataType) -> pa.DataType:
     }[kind.simpleString()]
 
 
+def portions(texts: list[str], chars: int = 1 << 20) -> Iterator[list[str]]:
+    """Runs of texts of about ``chars`` characters, so that a step's own copies stay small."""
+    part, held = [], 0
+    for text in texts:
+        part.append(text)
+        held += len(text)
+        if held >= chars:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name`` with underscores added until no column of ``df`` has it, whatever the letter case."""
     taken = {c.lower() for c in df.columns}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
 
@@ -19,12 +20,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickwise.llm.bpe import vocabulary_path
-from tickwise.llm.common import map_stream, read
+from tickwise.llm.common import map_stream, portions, read
 from tickwise.llm.token_coder import decode_block, encode_block
 from tickwise.session import shared_dir
 
 BLOCK_TOKENS = 1 << 20
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 500_000
 
 
 class WordTokenizer:
@@ -37,14 +38,16 @@ class WordTokenizer:
         self.size = self.library.get_vocab_size()
         self.known: dict[str, bytes] = {}
 
-    def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
+    def encode_batch(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text; spaces and line feeds separate words that encode on their own."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        cut = [t.replace("\n", " ").split(" ") for t in texts]
-        new = [w for w in set(chain.from_iterable(cut)) if w not in self.known]
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, self.library.encode_batch(new, add_special_tokens=False)))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in cut]
+        for part in portions(texts):
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            cut = [t.replace("\n", " ").split(" ") for t in part]
+            new = [w for w in set(chain.from_iterable(cut)) if w not in self.known]
+            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, self.library.encode_batch(new, add_special_tokens=False)))
+            for words in cut:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
 @lru_cache(maxsize=2)
