@@ -66,7 +66,8 @@ def features_wide(bars: DataFrame, keys=KEYS, order=ORDER, drop_warmup: bool = T
         for n in MEAN_PERIODS:
             cols[f"ema_{n}_{f}"] = ind.roll(F.avg, f, n, w)
     df = bars.withColumns(cols)
-    df = df.withColumns({f"isUp_{f}": ind.is_up_expr(f, w) for f in WIDE_UP_FIELDS})
+    df = df.withColumn("isUp_close", ind.is_up_expr("close", w)).withColumns(
+        {f"isUp_ema_{n}_{f}": mean_rose_expr(f, n, w) for f in PRICE_FIELDS for n in MEAN_PERIODS})
     df = df.withColumns({f"pctChange_{f}": ind.pct_change_expr(f, w) for f in WIDE_PCT_FIELDS})
     for f, n in WIDE_STOCH:
         df = ind.stoch(df, f, n, keys, order)
@@ -77,7 +78,7 @@ def features_wide(bars: DataFrame, keys=KEYS, order=ORDER, drop_warmup: bool = T
     return ind.drop_incomplete(df, WIDE_FEATURES) if drop_warmup else df
 
 
-# The 45-step recipe, in execution order: (kind, arguments).
+# The 43-step recipe, in execution order: (kind, arguments).
 SHORT_RECIPE = (
     ("pct_change", "close"), ("pct_change", "low"), ("pct_change", "high"),
     ("ema", "close", 20),
@@ -119,6 +120,7 @@ def run_recipe(bars: DataFrame, recipe=SHORT_RECIPE, keys=KEYS, order=ORDER) ->
     w = series_window(keys, order)
     df = bars
     rsi_steps = []
+    means = {f"ema_{n}_{f}": (f, n) for kind, f, n in (s for s in recipe if s[0] == "ema")}
     for step in recipe:
         kind = step[0]
         if kind == "pct_change":
@@ -126,7 +128,8 @@ def run_recipe(bars: DataFrame, recipe=SHORT_RECIPE, keys=KEYS, order=ORDER) ->
         elif kind == "ema":
             df = df.withColumn(f"ema_{step[2]}_{step[1]}", ind.roll(F.avg, step[1], step[2], w))
         elif kind == "is_up":
-            df = df.withColumn(f"isUp_{step[1]}", ind.is_up_expr(step[1], w))
+            mean = means.get(step[1])
+            df = df.withColumn(f"isUp_{step[1]}", mean_rose_expr(*mean, w) if mean else ind.is_up_expr(step[1], w))
         elif kind == "rsi":
             rsi_steps.append(Recurrence("rsi", step[1], step[2]))
         elif kind != "compare":
@@ -142,9 +145,9 @@ def run_recipe(bars: DataFrame, recipe=SHORT_RECIPE, keys=KEYS, order=ORDER) ->
 
 
 def features_short(bars: DataFrame, keys=KEYS, order=ORDER, drop_warmup: bool = True) -> DataFrame:
-    """The 45-step recipe: 14 up-flags, 12 comparisons and 3 RSIs with 6 flags (32 flags)."""
+    """The 43-step recipe: 14 up-flags, 12 comparisons and 3 RSIs with 6 flags (32 flags)."""
     df = run_recipe(bars, SHORT_RECIPE, keys, order)
-    return ind.drop_incomplete(df) if drop_warmup else df
+    return ind.drop_incomplete(df, [c for c in df.columns if c not in bars.columns]) if drop_warmup else df
 
 
 SIX_UP_FIELDS = ("open", "high", "low", "close", "adjclose", "volume")

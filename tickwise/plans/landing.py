@@ -33,18 +33,21 @@ def write_bar_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored bar table after merging every landing day's extracts."""
+    """The stored bar table after merging every extract that it doesn't hold yet."""
     return store.upsert_bars(spark, data_dir)
 
 
 def feature_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the flag score rows to the stored feature table and read it back; reruns add nothing."""
+    """Store the flag score rows, replacing those whose bars were revised, and read the table back."""
     rows = feats.six_flags(bar_source.bars(spark, data_dir)).select("ticker", "ts", "rules_binary_features_sum")
-    return store.append_new_keys(spark, rows, table_path(spark, "feature_flags", data_dir), ["ticker", "ts"])
+    return store.upsert_rows(spark, rows, table_path(spark, "feature_flags", data_dir), ["ticker", "ts"])
 
 
 def append_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best and worst score rows per ticker appended to the report table, tagged with the run's range."""
+    """Add this run's best and worst scores per ticker to the report table, tagged with the run's range.
+
+    Reports over other ranges stay stored; the rows of this run are returned.
+    """
     bw = trading.best_worst_score(spark, data_dir)
     span = bar_source.bars(spark, data_dir).groupBy("ticker").agg(F.min("ts").alias("from_ts"),
                                                                    F.max("ts").alias("to_ts"))
@@ -55,7 +58,6 @@ def append_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (best.unionByName(worst).join(span, "ticker")
             .withColumn("target", F.lit("pctChange_close")).withColumn("shift", F.lit(-1))
             .select("ticker", "kind", "score", "mean", "from_ts", "to_ts", "target", "shift"))
-    out = store.replace_report_rows(spark, rows, table_path(spark, "score_report", data_dir),
-                                    ["ticker", "from_ts", "to_ts", "target", "shift"],
-                                    table_path(spark, "score_report_staging", data_dir))
-    return out.select("ticker", "kind", "score", "mean", "from_ts", "to_ts", "target", "shift")
+    run = ["ticker", "from_ts", "to_ts", "target", "shift"]
+    stored = store.upsert_rows(spark, rows, table_path(spark, "score_report", data_dir), run)
+    return stored.join(span, ["ticker", "from_ts", "to_ts"], "left_semi").select(*rows.columns)

@@ -1,16 +1,15 @@
 """Persisted tables updated by key: the bar store, the feature table and the report table.
 
-Plain Parquet has no MERGE, so updates follow one pattern: compute the new
-contents of the partitions a batch touches (reading only those partitions),
-stage them, then swap them into the table with Spark's dynamic partition
-overwrite.  A table is never read and overwritten by the same job.  A log of
-applied batches is appended only after the swap, so a stop at any point
-either leaves the batch unapplied (it is redone on restart) or applied and
-logged; redoing a batch is harmless because every merge is idempotent.
+A stored table is a folder of immutable parts and a log.  An update writes a new part under a fresh
+name and then appends one small log file that names it, which either happens or doesn't.  Readers
+follow the log, so a stop at any point leaves the table as it was, and parts without a log entry are
+never read.  A ``base`` entry replaces all parts before it; those may be deleted once no query reads
+them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,9 @@ STORE_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("landed_at", T.TimestampNTZType()),
     T.StructField("ticker", T.StringType()),
 ])
-LOG_SCHEMA = "batch string, n_lines bigint, applied_at timestamp"
+LOG_SCHEMA = "seq bigint, part string, base boolean"
+MAX_PARTS = 8
+"""Parts of the bar store that a read may have to merge before an update folds them into one."""
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -38,20 +39,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_cols: Sequence[str], staging: str) -> None:
-    """Write ``df`` as the new contents of the partitions it holds; other partitions stay.
+def stored_parts(spark: SparkSession, table: str) -> list[str]:
+    """Folders of the table's current parts, oldest first."""
+    if not path_exists(spark, f"{table}/log"):
+        return []
+    entries = sorted(spark.read.schema(LOG_SCHEMA).parquet(f"{table}/log").collect())  # one row for each update
+    first = max((i for i, e in enumerate(entries) if e.base), default=0)
+    return [f"{table}/{e.part}" for e in entries[first:]]
 
-    ``df`` is first materialised under ``staging`` so it may be computed from
-    the table it replaces.
-    """
-    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+
+def new_part(table: str) -> str:
+    """A fresh folder name for a part of ``table``."""
+    return f"{table}/part-{uuid.uuid4().hex}"
+
+
+def commit_part(spark: SparkSession, table: str, part: str, base: bool) -> None:
+    """Make a finished part visible, in place of all earlier ones if it is a ``base``."""
+    log = f"{table}/log"
+    seq = spark.read.schema(LOG_SCHEMA).parquet(log).count() if path_exists(spark, log) else 0
+    spark.createDataFrame([(seq, part.rsplit("/", 1)[1], base)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+
+
+def replace_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Store ``df``, which may be computed from ``table`` itself, as the table's new contents."""
+    part = new_part(table)
+    df.write.parquet(part)
+    commit_part(spark, table, part, base=True)
+    return spark.read.schema(df.schema).parquet(part)
 
 
 # ------------------------------------------------------------------ bar store
@@ -63,81 +77,61 @@ def _winners(rows: DataFrame) -> DataFrame:
         "ts", *[F.col(f"w.{c}").alias(c) for c in PRICE_COLUMNS + ("volume", "file_id", "landed_at")], "ticker")
 
 
-def merge_bar_batch(spark: SparkSession, lines: DataFrame, store: str, staging: str) -> None:
-    """Merge landed lines into the bar store: a stored bar is replaced only by a non-gap line
-    from a later extract (later ``landed_at``, then larger ``file_id``)."""
-    new = lines.filter(~is_gap()).select(
+def merge_bar_batch(spark: SparkSession, lines: DataFrame, store: str) -> None:
+    """Merge landed lines into the bar store.
+
+    A stored bar yields only to a non-gap line from a later extract (later ``landed_at``, then larger
+    ``file_id``).  Merging the same lines again changes nothing.  Gap lines and the ids of the merged
+    extracts are kept beside the bars.
+    """
+    part = new_part(store)
+    bars = lines.filter(~is_gap()).select(
         "ticker", "ts", *PRICE_COLUMNS, F.col("volume").cast("bigint").alias("volume"), "file_id", "landed_at")
-    if path_exists(spark, store):
-        touched = new.select("ticker").distinct()
-        # The semi join on the partition column lets Spark prune untouched partitions at run time.
-        old = spark.read.schema(STORE_SCHEMA).parquet(store).join(touched, "ticker", "left_semi")
-        new = new.unionByName(old.select(*new.columns))
-    replace_partitions(spark, _winners(new), store, ["ticker"], staging)
+    _winners(bars).write.parquet(f"{part}/bars")
+    lines.filter(is_gap()).select("file_id", "ticker", "ts", "landed_at").write.parquet(f"{part}/gaps")
+    lines.select("file_id").distinct().write.parquet(f"{part}/extracts")
+    commit_part(spark, store, part, base=False)
+    if len(stored_parts(spark, store)) > MAX_PARTS:
+        _fold(spark, store)
 
 
-def applied_batches(spark: SparkSession, log: str) -> set[str]:
-    """Batches recorded as applied."""
-    if not path_exists(spark, log):
-        return set()
-    return {r[0] for r in spark.read.schema(LOG_SCHEMA).parquet(log).select("batch").distinct().collect()}
+def _fold(spark: SparkSession, store: str) -> None:
+    part, parts = new_part(store), stored_parts(spark, store)
+    _winners(_stored_bars(spark, parts)).write.parquet(f"{part}/bars")
+    for name in ("gaps", "extracts"):
+        spark.read.parquet(*(f"{p}/{name}" for p in parts)).distinct().write.parquet(f"{part}/{name}")
+    commit_part(spark, store, part, base=True)
 
 
-def record_batch(spark: SparkSession, log: str, batch: str, n_lines: int) -> None:
-    spark.createDataFrame([(batch, n_lines)], "batch string, n_lines bigint").withColumn(
-        "applied_at", F.current_timestamp()).write.mode("append").parquet(log)
+def _stored_bars(spark: SparkSession, parts: Sequence[str]) -> DataFrame:
+    return spark.read.schema(STORE_SCHEMA).parquet(*(f"{p}/bars" for p in parts)) if parts else spark.createDataFrame([], STORE_SCHEMA)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The bar store in the clean bar layout."""
-    return spark.read.schema(STORE_SCHEMA).parquet(store).select(*CLEAN_BAR_COLUMNS)
-
+    return _winners(_stored_bars(spark, stored_parts(spark, store))).select(*CLEAN_BAR_COLUMNS)
 
-def upsert_bars(spark: SparkSession, data_dir: str, name: str = "bar_store") -> DataFrame:
-    """Merge the landed extracts into the stored bar table one landing day at a time.
 
-    Gap lines are quarantined, each day's lines are merged by (ticker, ts),
-    and the day is logged once merged, so a restart resumes after the last
-    logged day and reapplying a day changes nothing.  Returns the stored table.
-    """
-    lines = read_bar_lines(spark, data_dir).withColumn("_day", F.to_date("landed_at"))
-    store, log = table_path(spark, name, data_dir), table_path(spark, f"{name}_log", data_dir)
-    staging = table_path(spark, f"{name}_staging", data_dir)
-    lines.filter(is_gap()).select("file_id", "ticker", "ts", "landed_at").write.mode("overwrite").parquet(
-        table_path(spark, f"{name}_gaps", data_dir))
-    done = applied_batches(spark, log)
-    days = [str(r[0]) for r in lines.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        if day in done:
-            continue
-        batch = lines.filter(F.col("_day") == F.lit(day).cast("date")).drop("_day")
-        merge_bar_batch(spark, batch, store, staging)
-        record_batch(spark, log, day, 0)
+def upsert_lines(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
+    """Merge all extracts in ``lines`` that the store hasn't merged yet, in one pass, and return the store."""
+    if parts := stored_parts(spark, store):
+        lines = lines.join(spark.read.parquet(*(f"{p}/extracts" for p in parts)), "file_id", "left_anti")
+    if not lines.isEmpty():
+        merge_bar_batch(spark, lines, store)
     return read_store(spark, store)
 
 
+def upsert_bars(spark: SparkSession, data_dir: str, name: str = "bar_store") -> DataFrame:
+    """Merge newly landed extracts into the stored bar table and return it."""
+    return upsert_lines(spark, read_bar_lines(spark, data_dir), table_path(spark, name, data_dir))
+
+
 # ------------------------------------------------------------- feature table
 
 
-def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Append the rows of ``df`` whose key is not yet stored; rerunning leaves one row per key."""
-    if path_exists(spark, path):
-        stored = spark.read.schema(df.schema).parquet(path).select(*keys)
-        fresh = df.join(stored, list(keys), "left_anti")
-    else:
-        fresh = df
-    fresh.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def replace_report_rows(spark: SparkSession, rows: DataFrame, path: str, same: Sequence[str], staging: str) -> DataFrame:
-    """Append a report set per ticker; an earlier set with the same ``same`` values is replaced."""
-    if path_exists(spark, path):
-        touched = rows.select("ticker").distinct()
-        old = spark.read.schema(rows.schema).parquet(path).join(touched, "ticker", "left_semi")
-        keep = old.join(rows.select(*same).distinct(), list(same), "left_anti")
-        merged = rows.unionByName(keep)
-    else:
-        merged = rows
-    replace_partitions(spark, merged, path, ["ticker"], staging)
-    return spark.read.schema(rows.schema).parquet(path)
+def upsert_rows(spark: SparkSession, rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+    """Store ``rows``, replacing stored rows with the same ``keys``; other stored rows stay.  Returns the table."""
+    if parts := stored_parts(spark, table):
+        stored = spark.read.schema(rows.schema).parquet(*parts)
+        rows = rows.unionByName(stored.join(rows.select(*keys).distinct(), list(keys), "left_anti"))
+    return replace_table(spark, rows, table)

@@ -15,14 +15,13 @@ the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickwise.sources.bars import is_gap, normalize_symbol
+from tickwise.sources.bars import normalize_symbol
 from tickwise.sources.store import merge_bar_batch, read_store
 from tickwise.tables import BAR_LINES
 
 
-def start_bar_stream(spark: SparkSession, source_dir: str, store: str, checkpoint: str, quarantine: str,
+def start_bar_stream(spark: SparkSession, source_dir: str, store: str, checkpoint: str,
                      files_per_batch: int = 1, available_now: bool = True):
     """Start the streaming merge of extract files under ``source_dir`` into ``store``.
 
@@ -31,21 +30,18 @@ def start_bar_stream(spark: SparkSession, source_dir: str, store: str, checkpoin
     """
     lines = (spark.readStream.schema(BAR_LINES).option("maxFilesPerTrigger", files_per_batch)
              .parquet(source_dir).withColumn("ticker", normalize_symbol("ticker")))
-    staging = f"{store}_staging"
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch.filter(is_gap()).select("file_id", "ticker", "ts", "landed_at").write.mode("overwrite").parquet(
-            f"{quarantine}/epoch={epoch_id}")
-        merge_bar_batch(batch.sparkSession, batch, store, staging)
+        merge_bar_batch(batch.sparkSession, batch, store)
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def run_bar_stream(spark: SparkSession, source_dir: str, store: str, checkpoint: str, quarantine: str,
+def run_bar_stream(spark: SparkSession, source_dir: str, store: str, checkpoint: str,
                    files_per_batch: int = 1) -> DataFrame:
     """Process every extract file present, then return the bar store."""
-    q = start_bar_stream(spark, source_dir, store, checkpoint, quarantine, files_per_batch, available_now=True)
+    q = start_bar_stream(spark, source_dir, store, checkpoint, files_per_batch, available_now=True)
     q.awaitTermination()
     return read_store(spark, store)
