@@ -45,7 +45,9 @@ class WordTokenizer:
                 self.known.clear()
             cut = [t.replace("\n", " ").split(" ") for t in part]
             new = [w for w in set(chain.from_iterable(cut)) if w not in self.known]
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, self.library.encode_batch(new, add_special_tokens=False)))
+            for i in range(0, len(new), 2000):  # the library's results are large
+                coded = self.library.encode_batch(new[i:i + 2000], add_special_tokens=False)
+                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new[i:], coded))
             for words in cut:
                 yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
@@ -85,37 +87,31 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     map_stream(ordered, code, _ROW).write.parquet(folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, digests: bool = False) -> DataFrame:
     """``doc_id, start, ids`` of every document in ``folder``; ``start`` counts the ids of all documents before it.
 
-    A damaged block raises an error.
+    With ``digests`` the ids stay in the tasks that decode them, and ``n_tokens, ids_crc32`` come in
+    their place: the CRC-32 of the ids as little-endian 32-bit integers.  A damaged block raises an error.
     """
     blocks = spark.read.schema(_ROW).parquet(folder)
     files = sorted(blocks.groupBy("part").agg(F.sum("n_tokens")).collect())  # one row for each file
     before = spark.createDataFrame([(p, s) for (p, _), s in zip(files, accumulate((n for _, n in files), initial=0))], "part int, before bigint")
 
-    def decode(b):
-        out = {"doc_id": [], "start": [], "ids": []}
-        for first, doc_ids, sizes, coded in zip(b["first"], b["doc_ids"], b["sizes"], b["coded"]):
-            ends = np.cumsum(sizes)
-            out["doc_id"] += doc_ids
-            out["start"] += (first + ends - sizes).tolist()
-            out["ids"] += np.split(decode_block(coded).astype(np.int32), ends[:-1])
-        return out
-
-    # one block at a time, whatever the batch size
-    def each(batches):
+    def decode(batches):
+        word_tokenizer.cache_clear()  # a reused worker may still hold the words it encoded
         for b in batches:
-            for i in range(len(b["first"])):
-                yield decode({k: v[i:i + 1] for k, v in b.items()})
+            for first, doc_ids, sizes, coded in zip(b["first"], b["doc_ids"], b["sizes"], b["coded"]):
+                ends = np.cumsum(sizes)
+                ids = np.split(decode_block(coded).astype("<i4"), ends[:-1])
+                out = {"doc_id": doc_ids, "start": first + ends - sizes}
+                yield out | ({"n_tokens": sizes, "ids_crc32": [zlib.crc32(i.tobytes()) for i in ids]} if digests else {"ids": ids})
 
     placed = blocks.join(F.broadcast(before), "part").select((F.col("before") + F.col("start")).alias("first"), "doc_ids", "sizes", "coded")
-    return map_stream(placed, each, "doc_id bigint, start bigint, ids array<int>")
+    return map_stream(placed, decode, "doc_id bigint, start bigint, " + ("n_tokens bigint, ids_crc32 bigint" if digests else "ids array<int>"))
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents' ids to a new folder of token files and report what reading them back gives."""
     folder = f"{shared_dir(spark)}/token_files/{uuid.uuid4().hex}"
     write_token_files(read(spark, data_dir, "documents"), vocabulary_path("word_bpe_49k.json"), folder)
-    checksum = F.pandas_udf(lambda ids: ids.map(lambda i: zlib.crc32(np.asarray(i, "<u4").tobytes())), "long")
-    return read_token_files(spark, folder).select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+    return read_token_files(spark, folder, digests=True)
