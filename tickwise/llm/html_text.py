@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import map_batches, read
+from tickwise.session import cut_lineage
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|template|textarea|noscript|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"""
                     r"""|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S | re.I)
@@ -31,6 +32,8 @@ _SIDE_ELEMENTS = frozenset("nav footer aside form menu dialog button head".split
 _SIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu nav "
                         "navbar navigation newsletter notice popup promo related share sharing sidebar signup social sponsored subscribe".split())
 """Elements and class names that page authors use for what surrounds an article."""
+BROADCAST_HOSTS = 200_000
+"""Template tables of up to this many hosts (about 100 MB) are broadcast; more are joined by a shuffle."""
 
 
 def blocks(page: str | None) -> list[tuple[str, str]]:
@@ -137,6 +140,9 @@ def main_text(pages: DataFrame, least: float = 0.4) -> DataFrame:
     html, or without such a block, has an empty text.  Repeated pages stay.
     """
     low = branch_importance(pages).where(F.col("importance") < least).groupBy("host").agg(F.collect_set("branch").alias("dropped"))
+    low = cut_lineage(low)
+    if low.count() <= BROADCAST_HOSTS:
+        low = F.broadcast(low)
 
     def extract(b):
         texts = []
