@@ -27,7 +27,7 @@ from tickwise.llm.common import free_name, map_batches, portions, read
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 """How byte-level vocabularies of this family cut a text before merging."""
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 """Encoded words that a worker remembers before it starts afresh; it bounds memory, not results."""
 _NEVER = 1 << 40
 _SINGLE = re.compile(r"(?<=\S)(?= \S)")
@@ -58,7 +58,8 @@ class Encoder:
             self.bytes_of[i] = token.encode()
         self.longest: dict[bytes, int] = {}
         for b in self.id_of:
-            self.longest[b[:2]] = max(self.longest.get(b[:2], 0), len(b))
+            if len(b) > 2:
+                self.longest[b[:3]] = max(self.longest.get(b[:3], 0), len(b))
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         pairs = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges]
         self.merges = {(a, b): (rank, made) for rank, (a, b, made) in reversed(list(enumerate(pairs)))}
@@ -111,7 +112,7 @@ class Encoder:
     def _guess(self, word: bytes) -> list[int]:
         ids, at, end, id_of = [], 0, len(word), self.id_of
         while at < end:
-            size = min(self.longest.get(word[at:at + 2], 1), end - at)
+            size = min(self.longest.get(word[at:at + 3], 2), end - at)
             while (found := id_of.get(word[at:at + size])) is None:
                 size -= 1
             ids.append(found)
