@@ -203,23 +203,6 @@ def bit_features(df: DataFrame, col: str, n_bits: int = 10, name: str = "bits")
         lambda k: F.call_function("shiftright", F.col(col), k).bitwiseAND(F.lit(1)).cast("int")))
 
 
-def class_one_hot(df: DataFrame, cases: Sequence[tuple[Column, str]], default: str, name: str = "cls") -> DataFrame:
-    """A class name from the first condition that holds, and its one-hot vector in ``cases`` order."""
-    labels = [lab for _, lab in cases] + [default]
-    expr = F.lit(default)
-    for cond, lab in reversed(list(cases)):
-        expr = F.when(cond, F.lit(lab)).otherwise(expr)
-    out = df.withColumn(name, expr)
-    return out.withColumn(f"{name}_onehot", F.array(*[(F.col(name) == lab).cast("int") for lab in labels]))
-
-
-def argmax_class(scores: str | Column, labels: Sequence[str]) -> Column:
-    """The label at the position of the largest score in an array column."""
-    s = F.col(scores) if isinstance(scores, str) else scores
-    pos = F.array_position(s, F.array_max(s))
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), pos.cast("int"))
-
-
 def encode_label(df: DataFrame, col: str, name: str = "code") -> DataFrame:
     """Integer codes of a category column in ascending text order (case matters)."""
     codes = df.select(col).distinct().withColumn(name, (F.dense_rank().over(Window.orderBy(col)) - 1).cast("int"))

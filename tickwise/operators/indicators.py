@@ -141,19 +141,17 @@ def breakout_flags(df: DataFrame, pct: float = 5, period: int = 10, base_field:
 def forward_move_labels(df: DataFrame, pct: float = 5, period: int = 5, base_field: str = "close", keys=KEYS, order=ORDER) -> DataFrame:
     """``<pct>pctChange_high_<p>periods_forward`` and the ``low`` twin.
 
-    1 where the price moves at least pct% from this row's base within the next
-    p rows (highest high up, lowest low down); NULL where fewer than p rows follow.
+    1 where the price moves at least pct% from this row's base within this row and the next
+    p rows (highest high up, lowest low down); NULL where fewer than p rows follow or the base is 0.
     """
     w = series_window(keys, order)
     ahead = w.rowsBetween(0, period)
-    complete = F.count(F.lit(1)).over(ahead) == period + 1
-    base = F.col(base_field)
+    known = (F.count(F.lit(1)).over(ahead) == period + 1) & (F.col(base_field) != 0)
+    high, low = (F.try_divide(f(c).over(ahead), F.col(base_field)) for f, c in ((F.max, "high"), (F.min, "low")))
     tag = _name(pct)
     return df.withColumns({
-        f"{tag}pctChange_high_{period}periods_forward": F.when(
-            complete, flag(F.max("high").over(ahead) >= base * (1 + pct / 100.0))),
-        f"{tag}pctChange_low_{period}periods_forward": F.when(
-            complete, flag(F.min("low").over(ahead) <= base * (1 - pct / 100.0))),
+        f"{tag}pctChange_high_{period}periods_forward": F.when(known, flag((high - 1) * 100 >= pct)),
+        f"{tag}pctChange_low_{period}periods_forward": F.when(known, flag((1 - low) * 100 >= pct)),
     })
 
 

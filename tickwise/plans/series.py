@@ -76,6 +76,12 @@ def breakout_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*KEY, "is_5pctChange_isHigh_10periods_back", "is_5pctChange_isLow_10periods_back")
 
 
+def forward_move_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether price rises or falls 5% from the close within the next five bars."""
+    df = ind.forward_move_labels(bars(spark, data_dir), 5, 5)
+    return df.select(*KEY, "5pctChange_high_5periods_forward", "5pctChange_low_5periods_forward")
+
+
 def stoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourteen-bar stochastic oscillator of close."""
     return ind.stoch(bars(spark, data_dir), "close", 14).select(*KEY, "stoch_14_close")

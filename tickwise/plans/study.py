@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import datasets as ds
 from tickwise.operators import stats
 from tickwise.sources.labeled import LABEL, labeled_table as drop_ids, read_setups
-from tickwise.tables import MEASURES
+from tickwise.tables import MEASURES, read_table
 
 
 def labeled_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,17 @@ def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.class_box_stats(labeled_table(spark, data_dir), MEASURES, LABEL)
 
 
+def class_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of each setup id by divisibility, its one-hot vector and the class name read back from it."""
+    ids = read_table(spark, data_dir, "setup_samples").select("sample_id").distinct()
+    sid = F.col("sample_id")
+    kind = F.when(sid % 15 == 0, 3).when(sid % 5 == 0, 2).when(sid % 3 == 0, 1).otherwise(0)
+    vector = F.array(*(F.when(F.col("class") == k, 1).otherwise(0) for k in range(4)))
+    names = F.array(sid.cast("string"), F.lit("fizz"), F.lit("buzz"), F.lit("fizzbuzz"))
+    place = F.array_position("one_hot", 1).cast("int")
+    return ids.withColumn("class", kind).withColumn("one_hot", vector).withColumn("name", F.element_at(names, place))
+
+
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome codes in ascending text order."""
     return ds.encode_label(labeled_table(spark, data_dir).select(LABEL).distinct(), LABEL)
