@@ -8,6 +8,7 @@ kept as a table so values can be returned to their units.
 
 from __future__ import annotations
 
+import re
 import math
 from collections.abc import Iterable, Sequence
 
@@ -59,6 +60,40 @@ def slice_series(df: DataFrame, last: int | None = None, start: int | None = Non
     return df.withColumn("_keep", cond).filter("_keep").drop("_keep")
 
 
+def select_features(df: DataFrame, columns: Sequence[str] = (), ranges: Sequence[tuple[str, str]] = (),
+                    drop: str | None = None) -> DataFrame:
+    """Listed columns and name ranges (both ends included), without names that match the pattern ``drop``.
+
+    Columns keep the table's order.  A listed column or range end that the table lacks raises an error.
+    """
+    names = df.columns
+    missing = [c for c in (*columns, *(end for pair in ranges for end in pair)) if c not in names]
+    if missing:
+        raise ValueError(f"no such columns: {', '.join(missing)}")
+    kept = set(columns)
+    for first, last in ranges:
+        kept.update(names[names.index(first):names.index(last) + 1])
+    return df.select(*(c for c in names if c in kept and not (drop and re.search(drop, c))))
+
+
+def sample_rows(df: DataFrame, n: int = 5, seed: int = 39) -> DataFrame:
+    """``n`` rows drawn without replacement, all if there are fewer; repeats count as rows of their own.
+
+    The draw depends on the seed and the rows alone, not on their order or partitions.  Each row
+    has an exponential waiting time and the shortest win.  Copies of a row are counted, not
+    listed: the j-th shortest of m times is the (j-1)-th plus one more time over m - j + 1.
+    """
+    row = F.to_json(F.struct(*df.columns))
+    wait, waits = F.lit(0.0), []
+    for j in range(n):
+        uniform = (F.xxhash64(F.lit(seed), F.lit(j), row).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
+        wait = wait + F.when(F.col("_copies") > j, -F.log(uniform) / (F.col("_copies") - j))
+        waits.append(wait)
+    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+            .withColumn("_wait", F.explode(F.array_compact(F.array(*waits))))
+            .orderBy("_wait").limit(n).select(*df.columns))
+
+
 def pad_future_rows(df: DataFrame, n: int = 10, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
     """Append n copies of each series' last row dated 1..n calendar days later, flagged ``padded``."""
     value_cols = [c for c in df.columns if c not in keys]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import features as feats
 from tickwise.operators import trades as tr
-from tickwise.session import table_path
+from tickwise.session import new_table_path, table_path
 from tickwise.sources import bars as bar_source
 from tickwise.sources import snapshots, store
 from tickwise.plans import trading
@@ -25,7 +25,7 @@ def bar_extract_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_bar_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One CSV snapshot per ticker; returns per ticker the rows written and the first and last dates."""
-    path = table_path(spark, "bar_snapshots", data_dir)
+    path = new_table_path(spark, "bar_snapshots", data_dir)
     snapshots.write_snapshots(bar_source.bars(spark, data_dir), path)
     back = snapshots.read_snapshots(spark, path)
     return back.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_rows"), F.min("ts").alias("first_ts"),

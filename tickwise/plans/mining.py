@@ -6,7 +6,7 @@ close, adjclose, volume) and, as label, the next bar's ``isUp_close``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import datasets as ds
@@ -46,6 +46,37 @@ def rule_match_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_match_dates(rows, kept, feats.SIX_FLAGS, LABEL, SINGLE_MAX_LEN)
 
 
+def rank_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept rule of each ticker in order of hit ratio."""
+    return rules.rank_rules(_mined(spark, data_dir)[1]).select(
+        "ticker", "rank", "rule_id", "direction", "total_comb", "predicted_true", "predicted_true_pct")
+
+
+def rule_filter(spark: SparkSession, data_dir: str, last: int = 100) -> DataFrame:
+    """Bars among each ticker's last 100 where close and volume rose and the next close rose too."""
+    values = {"isUp_close": 1, "isUp_volume": 1, LABEL: 1}
+    return rules.rule_filter(_labelled(spark, data_dir), values, start=-last).select("ticker", "ts", "idx", *values)
+
+
+def next_session_watchlist(spark: SparkSession, data_dir: str, last: int = 100, min_hits: int = 5) -> DataFrame:
+    """Tickers ranked for the next session by the best recent record among the rules their latest bar matches.
+
+    Rules are counted over the last 100 labelled bars.  Tickers without a bar on the latest day are left
+    out.  The final ranking sorts one row per traded ticker.
+    """
+    rows = _fold_rows(spark, data_dir)
+    window = ds.slice_series(rows.filter(F.col(LABEL).isNotNull()), last=last)
+    mined = rules.mine_rules(window, feats.SIX_FLAGS, LABEL, SINGLE_MAX_LEN, rule_pct=0.0, min_hits=min_hits)
+    latest = rows.filter(F.col(LABEL).isNull()).select("ticker", "ts", *feats.SIX_FLAGS)
+    latest = latest.join(F.broadcast(bars(spark, data_dir).agg(F.max("ts").alias("ts"))), "ts")
+    firing = rules.matched_rules(latest, feats.SIX_FLAGS, SINGLE_MAX_LEN).select("ticker", "ts", "direction", "mask")
+    best = rules.rank_rules(mined.join(firing, ["ticker", "direction", "mask"])).filter("rank = 1")
+    text = rules.rule_candidates(spark, feats.SIX_FLAGS, SINGLE_MAX_LEN, LABEL).select("rule_id", "rule_desc")
+    order = Window.orderBy(F.desc("predicted_true_pct"), "ticker")
+    return best.join(F.broadcast(text), "rule_id").withColumn("rank", F.row_number().over(order)).select(
+        "ticker", "ts", "rule_id", "direction", "rule_desc", "total_comb", "predicted_true", "predicted_true_pct", "rank")
+
+
 def best_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and direction, the kept rule with the best hit ratio among those with two or more hits."""
     return rules.best_rules(_mined(spark, data_dir)[1], min_hits=2).select(

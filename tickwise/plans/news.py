@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.operators import events
 from tickwise.operators import news as nw
-from tickwise.session import table_path
+from tickwise.session import new_table_path
 from tickwise.sources.bars import bars
-from tickwise.sources.news import clean_news_job
+from tickwise.sources.company import analyst_ratings_job
+from tickwise.sources.news import clean_news_job, read_news_summary, write_news_summary
 from tickwise.tables import read_table
 
-SUMMARY_COLUMNS = ("id", "stock", "news_dt", "check_day", "open", "close", "high", "low", "volume", "change",
-                   "sentiment_summary_avg", "sentiment_summary_med", "sentiment_title_avg", "sentiment_title_med")
-
 
 def clean_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each news item once, from its latest fetch."""
@@ -47,10 +46,24 @@ def news_bar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                      "open", "close", "high", "low", "volume")
     out = (_daily(spark, data_dir).join(b, ["stock", "check_day"], "left")
            .withColumn("news_dt", F.lit(None).cast("timestamp_ntz"))
-           .withColumn("change", F.lit("UNCHECKED"))
-           .select(*SUMMARY_COLUMNS))
-    out.write.mode("overwrite").option("header", True).option("sep", ";").csv(table_path(spark, "news_bar_summary", data_dir))
-    return out
+           .withColumn("change", F.lit("UNCHECKED")))
+    path = new_table_path(spark, "news_bar_summary", data_dir)
+    write_news_summary(out, path)
+    return read_news_summary(spark, path)
+
+
+def sentiment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the result of holding it on good news and leaving it on bad, beside holding throughout."""
+    items = clean_news_job(spark, data_dir).select(
+        F.col("stock").alias("ticker"), nw.check_day("published_at").alias("check_day"), "sentiment_title")
+    return events.score_backtest(items, bars(spark, data_dir).filter("close > 0"), "check_day", "sentiment_title")
+
+
+def rating_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns over the five bars after analyst ratings, per firm and action."""
+    ratings = analyst_ratings_job(spark, data_dir).select(
+        F.col("symbol").alias("ticker"), nw.check_day("rated_at").alias("session"), "firm", "action")
+    return events.event_returns(ratings, bars(spark, data_dir).filter("close > 0"), "session", ["firm", "action"])
 
 
 def news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

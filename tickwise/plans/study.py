@@ -16,6 +16,16 @@ def labeled_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_ids(read_setups(spark, data_dir)).select(LABEL, *MEASURES)
 
 
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome and the mean of every measure, without errors and worst values."""
+    return ds.select_features(labeled_table(spark, data_dir), [LABEL], [("gap_mean", "drawdown_mean")], drop="_(se|worst)$")
+
+
+def sample_rows(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 39) -> DataFrame:
+    """A few random setups for a first look."""
+    return ds.sample_rows(labeled_table(spark, data_dir), n, seed)
+
+
 def split_binary_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure classed as binary or continuous, with its distinct count."""
     return stats.split_binary_continuous(labeled_table(spark, data_dir), MEASURES)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +68,11 @@ def table_path(spark: SparkSession, name: str, source: str | None = None) -> str
     return f"{shared_dir(spark)}/tables/src_{tag}/{name}"
 
 
+def new_table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A new folder for one run's version of a named table; earlier versions stay readable beside it."""
+    return f"{table_path(spark, name, source)}/{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint under the shared folder and return it.
 

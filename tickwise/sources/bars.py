@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.session import table_path
+from tickwise.session import new_table_path
 from tickwise.tables import read_table
 
 PRICE_COLUMNS = ("open", "high", "low", "close", "adjclose")
@@ -87,8 +87,8 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_bar_table(df: DataFrame, path: str) -> None:
-    """Write the bar table partitioned by ticker, so per-ticker reads prune files."""
-    df.repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(path)
+    """Write the bar table to a new folder, partitioned by ticker, so per-ticker reads prune files."""
+    df.repartition("ticker").write.partitionBy("ticker").parquet(path)
 
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
@@ -104,8 +104,8 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     bar table.
     """
     lines = read_bar_lines(spark, data_dir)
-    gap_lines(lines).write.mode("overwrite").parquet(table_path(spark, "bar_gaps", data_dir))
-    out = table_path(spark, "bars", data_dir)
+    gap_lines(lines).write.parquet(new_table_path(spark, "bar_gaps", data_dir))
+    out = new_table_path(spark, "bars", data_dir)
     write_bar_table(resolve_bars(lines), out)
     return read_bar_table(spark, out)
 

@@ -19,10 +19,10 @@ SNAPSHOT_SCHEMA = T.StructType([T.StructField("", T.DateType())] + [
 
 
 def write_snapshots(bars: DataFrame, path: str) -> None:
-    """One CSV file per ticker under ``path/symbol=<ticker>/``, oldest first, with the vendor header."""
+    """One CSV file per ticker under the new folder ``path/symbol=<ticker>/``, oldest first, with the vendor header."""
     rows = bars.select(F.col("ts").alias(""), *SNAPSHOT_COLUMNS, F.col("ticker").alias("symbol"))
     (rows.repartition("symbol").sortWithinPartitions("symbol", "")
-     .write.mode("overwrite").partitionBy("symbol").option("header", True)
+     .write.partitionBy("symbol").option("header", True)
      .option("emptyValue", "").csv(path))  # else the unnamed column's header is a pair of quotes
 
 
