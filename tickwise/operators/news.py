@@ -53,21 +53,17 @@ def lexicon_frame(spark: SparkSession, lexicon=DEFAULT_LEXICON) -> DataFrame:
     return spark.createDataFrame([(w.lower(), float(s)) for w, s in lexicon], "word string, score double")
 
 
-def news_sentiment(news: DataFrame, lexicon: DataFrame, alpha: float = 15.0, max_lexicon: int = 1_000_000) -> DataFrame:
+def news_sentiment(news: DataFrame, lexicon: DataFrame, alpha: float = 15.0) -> DataFrame:
     """Title and summary scores: the summed word scores s of the whole text, squashed to
     ``s / sqrt(s * s + alpha)``.  Texts without lexicon words score 0.
 
-    The lexicon is a caller-supplied word list: it is broadcast when its size
-    is at most ``max_lexicon`` words and joined by a shuffle on the word
-    otherwise (a very common word is then split by the skew-join handling of
-    adaptive execution).
+    Spark chooses the join with the lexicon by its size.
     """
-    words = F.broadcast(lexicon) if lexicon.count() <= max_lexicon else lexicon
     parts = []
     for field in ("title", "summary"):
         toks = news.select("article_id", F.explode(F.split(F.lower(F.coalesce(F.col(field), F.lit(""))),
                                                            r"[^\p{L}']+")).alias("word"))
-        s = toks.join(words, "word").groupBy("article_id").agg(F.sum("score").alias(f"_{field}"))
+        s = toks.join(lexicon, "word").groupBy("article_id").agg(F.sum("score").alias(f"_{field}"))
         parts.append(s)
     out = news.select("article_id", "stock", "published_at")
     for p in parts:
