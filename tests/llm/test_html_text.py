@@ -42,6 +42,19 @@ def test_repeating_branch_goes_without_a_telling_name(spark, made):
     assert not any("Weather" in t for t in texts) and all(t.startswith("Title") for t in texts)
 
 
+@pytest.mark.parametrize("old, new", [
+    ("<body>", "<body class='has-sidebar'>"),
+    ("<body>", "<body><form action=/page.aspx>"),
+    ("<body>", "<body><div class='site no-sidebar'>"),
+    ("<div id=content>", "<div id=content class='comments-open'>"),
+    ("<body>", "<body><form id=f><div class='no-sidebar'>")])
+def test_wrappers_with_telling_names_keep_the_article(spark, made, old, new):
+    # every other page has the wrapper, as on a site with two templates
+    rows = [(i, u, h.replace(old, new) if i % 2 else h, x) for (i, u, h, x), _ in made]
+    got = {r.page_id: r.text for r in ht.main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {r[0]: want for r, want in made}
+
+
 def test_odd_pages(spark, made):
     odd = [(1, None, None, None), (2, "no url", "", None), (3, "http://a.example.org", "<p>cut of<!-- never ends", None), (4, None, "plain &lt;b&gt;  text", None),
            (4, None, "plain &lt;b&gt;  text", None), (5, "http://b.example.org/", "<div " + "x" * 100_000, None), (6, "", "<p>long " + "word " * 50_000, None)]

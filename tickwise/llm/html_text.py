@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from functools import lru_cache
 
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,10 @@ _SIDE_ELEMENTS = frozenset("nav footer aside form menu dialog button head".split
 _SIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu nav "
                         "navbar navigation newsletter notice popup promo related share sharing sidebar signup social sponsored subscribe".split())
 """Elements and class names that page authors use for what surrounds an article."""
+_SIDE_DEPTH = 8
+"""Named elements of a branch that are looked at, from the outermost; more are nested only where end tags are missing."""
+LEAST_BESIDE = 0.1
+"""An element holds the article if the important text beside it is less than this share of that within it."""
 BROADCAST_HOSTS = 200_000
 """Template tables of up to this many hosts (about 100 MB) are broadcast; more are joined by a shuffle."""
 
@@ -81,10 +86,20 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
     return found
 
 
-def is_side(branch: str) -> bool:
-    """Whether an element of the branch, or a word of its class names, says that it isn't the article."""
-    return any(part.partition(".")[0] in _SIDE_ELEMENTS or not _SIDE_NAMES.isdisjoint(re.split("[^a-z]+", part.partition(".")[2]))
-               for part in branch.split(">"))
+@lru_cache(4096)
+def side_elements(branch: str) -> tuple[str, ...]:
+    """The branch's elements, outermost first, whose tag or a word of whose class names says that they aren't the article.
+
+    Each is given as the branch that ends with it.  ``html`` and ``body`` hold the article whatever their classes say.
+    """
+    parts, named = branch.split(">"), []
+    for i, part in enumerate(parts):
+        name, _, classes = part.partition(".")
+        if name in _SIDE_ELEMENTS or name not in ("html", "body") and not _SIDE_NAMES.isdisjoint(re.split("[^a-z]+", classes)):
+            named.append(">".join(parts[:i + 1]))
+            if len(named) == _SIDE_DEPTH:
+                break
+    return tuple(named)
 
 
 def _digest(text: str) -> int:
@@ -95,42 +110,69 @@ def _host(url: str) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
-def _entropy(features: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Per ``keys``: pages with the branch, and how evenly its features differ, from 0 (all alike) to 1."""
-    per = features.groupBy(*keys, "pages_feature", "feature").agg(F.sum("n").alias("n"))
+def _entropy(features: DataFrame) -> DataFrame:
+    """Per host and branch: its pages, how evenly its features differ, from 0 (all alike) to 1, and the named elements near it."""
+    keys, kind = ["host", "branch"], F.col("kind")
+    per = features.groupBy(*keys, "kind", "feature").agg(F.sum("n").alias("n"))
     sums = per.groupBy(*keys).agg(
-        F.sum(F.when(F.col("pages_feature"), F.col("n"))).alias("pages"),
-        *(F.sum(F.when(F.col("pages_feature") == flag, F.col("n"))).alias(f"{c}_n") for c, flag in (("layout", True), ("text", False))),
-        *(F.sum(F.when(F.col("pages_feature") == flag, F.col("n") * F.log("n"))).alias(f"{c}_log") for c, flag in (("layout", True), ("text", False))))
-    varied = [1 - F.coalesce(F.col(f"{c}_log") / F.col(f"{c}_n"), F.lit(0)) / F.log(F.greatest("pages", F.lit(2))) for c in ("layout", "text")]
-    return sums.select(*keys, F.col("pages").alias(f"{name}_pages"), F.greatest(F.lit(0), 0.3 * varied[0] + 0.7 * varied[1]).alias(name))
+        F.sum(F.when(kind == "layout", F.col("n"))).alias("own_pages"),
+        *(F.sum(F.when(kind == c, F.col("n"))).alias(f"{c}_n") for c in ("layout", "text")),
+        *(F.sum(F.when(kind == c, F.col("n") * F.log("n"))).alias(f"{c}_log") for c in ("layout", "text")),
+        F.collect_list(F.when(kind.isin("inside", "outside"), F.struct(
+            F.col("feature").alias("element"), (kind == "inside").alias("inside"), F.col("n").alias("chars")))).alias("near"))
+    varied = [1 - F.coalesce(F.col(f"{c}_log") / F.col(f"{c}_n"), F.lit(0)) / F.log(F.greatest("own_pages", F.lit(2))) for c in ("layout", "text")]
+    return sums.select(*keys, "own_pages", F.greatest(F.lit(0), 0.3 * varied[0] + 0.7 * varied[1]).alias("own"), "near")
 
 
-def branch_importance(pages: DataFrame) -> DataFrame:
+def branch_importance(pages: DataFrame, least: float = 0.4) -> DataFrame:
     """``host, branch, importance`` over all pages (``url, html``).
 
     A host with few pages says little, so its figure is blended with that of equal branches on all
-    hosts.  A branch that its own names call a menu, an advert or the like counts a quarter.
+    hosts.  A branch in an element that its own names call a menu, an advert or the like counts a quarter.
+    Such a name means nothing on an element that holds the article itself, as a form around the whole
+    page or a wrapper of class ``no-sidebar`` does: one beside which its pages have hardly any text of
+    an importance of at least ``least``.
     """
     def read_features(b):
         count: Counter = Counter()
         for host, page in zip(b["host"], b["html"]):
             layouts: dict[str, list[int]] = {}
+            chars: Counter = Counter()
             for branch, text in blocks(page):
                 layouts.setdefault(branch, []).append(len(text).bit_length())
-                count[host, branch, False, _digest(text)] += 1
+                chars[branch] += len(text)
+                count[host, branch, "text", _digest(text)] += 1
+            beside: dict[tuple[str, ...], list[str]] = {}
             for branch, layout in layouts.items():
-                count[host, branch, True, _digest(str(layout))] += 1
+                count[host, branch, "layout", _digest(str(layout))] += 1
+                beside.setdefault(side_elements(branch), []).append(branch)
+            for around in {named[:i] for named in beside for i in range(1, len(named) + 1)}:
+                element = _digest(around[-1])
+                for i in range(len(around)):
+                    for branch in beside.get(around[:i], ()):
+                        count[host, branch, "outside", element] += chars[branch]
+            for named, branches in beside.items():
+                for element in map(_digest, named):
+                    for branch in branches:
+                        count[host, branch, "inside", element] += chars[branch]
         keys = list(zip(*count)) if count else [[], [], [], []]
-        return {"host": keys[0], "branch": keys[1], "side": list(map(is_side, keys[1])), "pages_feature": keys[2], "feature": keys[3], "n": list(count.values())}
+        return {"host": keys[0], "branch": keys[1], "kind": keys[2], "feature": keys[3], "n": list(count.values())}
 
     rows = map_batches(pages.select(_host("url").alias("host"), "html"), read_features,
-                       "host string, branch string, side boolean, pages_feature boolean, feature bigint, n bigint")
-    by_host = _entropy(rows, ["host", "branch", "side"], "own")
+                       "host string, branch string, kind string, feature bigint, n bigint")
+    by_host = _entropy(rows)
     everywhere = by_host.groupBy("branch").agg((F.sum(F.col("own") * F.col("own_pages")) / F.sum("own_pages")).alias("common"))
     weight = F.col("own_pages") / (F.col("own_pages") + 10)
     blended = weight * F.col("own") + (1 - weight) * F.col("common")
-    return by_host.join(everywhere, "branch").select("host", "branch", (blended * F.when(F.col("side"), 0.25).otherwise(1.0)).alias("importance"))
+    scored = cut_lineage(by_host.join(everywhere, "branch").select("host", "branch", blended.alias("importance"), "near"))
+
+    near = scored.select("host", "branch", "importance", F.inline("near"))
+    content = [F.sum(F.when((F.col("importance") >= least) & (F.col("inside") == flag), F.col("chars")).otherwise(0)) for flag in (True, False)]
+    sides = near.groupBy("host", "element").agg(content[0].alias("within"), content[1].alias("beside")).where(
+        F.col("beside") >= LEAST_BESIDE * F.col("within")).select("host", "element")
+    named = near.where("inside").join(sides, ["host", "element"]).select("host", "branch", F.lit(0.25).alias("factor")).distinct()
+    return scored.join(named, ["host", "branch"], "left").select(
+        "host", "branch", (F.col("importance") * F.coalesce("factor", F.lit(1.0))).alias("importance"))
 
 
 def main_text(pages: DataFrame, least: float = 0.4) -> DataFrame:
@@ -139,7 +181,7 @@ def main_text(pages: DataFrame, least: float = 0.4) -> DataFrame:
     White space within a block becomes one space; blocks are joined by line feeds.  A page without
     html, or without such a block, has an empty text.  Repeated pages stay.
     """
-    low = branch_importance(pages).where(F.col("importance") < least).groupBy("host").agg(F.collect_set("branch").alias("dropped"))
+    low = branch_importance(pages, least).where(F.col("importance") < least).groupBy("host").agg(F.collect_set("branch").alias("dropped"))
     low = cut_lineage(low)
     if low.count() <= BROADCAST_HOSTS:
         low = F.broadcast(low)
