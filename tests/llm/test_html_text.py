@@ -55,6 +55,21 @@ def test_wrappers_with_telling_names_keep_the_article(spark, made, old, new):
     assert got == {r[0]: want for r, want in made}
 
 
+def test_copies_of_a_page_are_no_template(spark, made, monkeypatch):
+    (_, url, page, x), want = made[0]
+    host = [(i, url.replace("big", "copies"), page, x) for i in range(50)]
+    mixed = [(1000 + i, u, h, x) for (i, u, h, x), _ in made[:60]] + [(2000 + i, url, page, x) for i in range(300)]
+    wanted = {i: want for i in range(50)} | {1000 + r[0]: t for r, t in made[:60]} | {2000 + i: want for i in range(300)}
+    others = [r for r, _ in made[150:]]
+    for most in (ht.BROADCAST_COPIES, 0):
+        monkeypatch.setattr(ht, "BROADCAST_COPIES", most)
+        rows = ht.main_text(spark.createDataFrame(host + mixed + others, SCHEMA)).collect()
+        assert len(rows) == len(host + mixed + others)
+        got = {r.page_id: r.text for r in rows}
+        assert {i: got[i] for i in wanted if i >= 1000} == {i: t for i, t in wanted.items() if i >= 1000}
+        assert all(want in got[i] for i in range(50))
+
+
 def test_odd_pages(spark, made):
     odd = [(1, None, None, None), (2, "no url", "", None), (3, "http://a.example.org", "<p>cut of<!-- never ends", None), (4, None, "plain &lt;b&gt;  text", None),
            (4, None, "plain &lt;b&gt;  text", None), (5, "http://b.example.org/", "<div " + "x" * 100_000, None), (6, "", "<p>long " + "word " * 50_000, None)]

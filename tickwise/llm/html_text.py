@@ -35,6 +35,8 @@ _SIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrum
 """Elements and class names that page authors use for what surrounds an article."""
 _SIDE_DEPTH = 8
 """Named elements of a branch that are looked at, from the outermost; more are nested only where end tags are missing."""
+BROADCAST_COPIES = 1_000_000
+"""Digests of repeated pages up to this many (about 30 MB) are broadcast; more are joined by a shuffle."""
 LEAST_BESIDE = 0.1
 """An element holds the article if the important text beside it is less than this share of that within it."""
 BROADCAST_HOSTS = 200_000
@@ -110,6 +112,15 @@ def _host(url: str) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
+def _with_shares(pages: DataFrame) -> DataFrame:
+    """``host, html, share`` of every page; the shares of a host's equal pages add up to 1."""
+    hosted = pages.select(_host("url").alias("host"), "html").withColumn("digest", F.xxhash64("host", "html"))
+    copies = cut_lineage(hosted.groupBy("digest").agg((1 / F.count("*")).alias("share")).where("share < 1"))
+    if copies.count() <= BROADCAST_COPIES:
+        copies = F.broadcast(copies)
+    return hosted.join(copies, "digest", "left").select("host", "html", F.coalesce("share", F.lit(1.0)).alias("share"))
+
+
 def _entropy(features: DataFrame) -> DataFrame:
     """Per host and branch: its pages, how evenly its features differ, from 0 (all alike) to 1, and the named elements near it."""
     keys, kind = ["host", "branch"], F.col("kind")
@@ -127,6 +138,7 @@ def _entropy(features: DataFrame) -> DataFrame:
 def branch_importance(pages: DataFrame, least: float = 0.4) -> DataFrame:
     """``host, branch, importance`` over all pages (``url, html``).
 
+    Copies of a page count as one page, as they are no sign of a template.
     A host with few pages says little, so its figure is blended with that of equal branches on all
     hosts.  A branch in an element that its own names call a menu, an advert or the like counts a quarter.
     Such a name means nothing on an element that holds the article itself, as a form around the whole
@@ -135,31 +147,31 @@ def branch_importance(pages: DataFrame, least: float = 0.4) -> DataFrame:
     """
     def read_features(b):
         count: Counter = Counter()
-        for host, page in zip(b["host"], b["html"]):
+        for host, page, share in zip(b["host"], b["html"], b["share"]):
             layouts: dict[str, list[int]] = {}
             chars: Counter = Counter()
             for branch, text in blocks(page):
                 layouts.setdefault(branch, []).append(len(text).bit_length())
                 chars[branch] += len(text)
-                count[host, branch, "text", _digest(text)] += 1
+                count[host, branch, "text", _digest(text)] += share
             beside: dict[tuple[str, ...], list[str]] = {}
             for branch, layout in layouts.items():
-                count[host, branch, "layout", _digest(str(layout))] += 1
+                count[host, branch, "layout", _digest(str(layout))] += share
                 beside.setdefault(side_elements(branch), []).append(branch)
             for around in {named[:i] for named in beside for i in range(1, len(named) + 1)}:
                 element = _digest(around[-1])
                 for i in range(len(around)):
                     for branch in beside.get(around[:i], ()):
-                        count[host, branch, "outside", element] += chars[branch]
+                        count[host, branch, "outside", element] += share * chars[branch]
             for named, branches in beside.items():
                 for element in map(_digest, named):
                     for branch in branches:
-                        count[host, branch, "inside", element] += chars[branch]
+                        count[host, branch, "inside", element] += share * chars[branch]
         keys = list(zip(*count)) if count else [[], [], [], []]
         return {"host": keys[0], "branch": keys[1], "kind": keys[2], "feature": keys[3], "n": list(count.values())}
 
-    rows = map_batches(pages.select(_host("url").alias("host"), "html"), read_features,
-                       "host string, branch string, kind string, feature bigint, n bigint")
+    rows = map_batches(_with_shares(pages), read_features,
+                       "host string, branch string, kind string, feature bigint, n double")
     by_host = _entropy(rows)
     everywhere = by_host.groupBy("branch").agg((F.sum(F.col("own") * F.col("own_pages")) / F.sum("own_pages")).alias("common"))
     weight = F.col("own_pages") / (F.col("own_pages") + 10)
