@@ -93,6 +93,13 @@ def test_one_row_of_each_group_stays(spark):
     assert got == [(0, rows[3][1]), (1, rows[1][1].lower()), (1, rows[6][1]), (7, "")]
 
 
+@pytest.mark.parametrize("low, used", [(0, 1), (5, None)])
+def test_id_of_one_group_on_a_copy_in_another(spark, low, used):
+    rows = [(used, "a text that only this id has", "a"), (low, "quite another text of some length", "b"), (used, "quite another text of some length", "c")]
+    kept = sd.keep_one_per_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {tuple(r) for r in kept} == set(rows[:2]) and len(kept) == 2
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert sd.near_duplicate_groups(empty).count() == 0

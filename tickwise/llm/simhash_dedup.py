@@ -177,7 +177,9 @@ def keep_one_per_group(docs: DataFrame, words: int = 3, radius: int = 3, id_col:
     groups = near_duplicate_groups(docs, words, radius, id_col, text_col)
     chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     key, n, mark, root = (free_name(docs, c) for c in ("kept_id", "kept_rows", "kept_mark", "kept_root"))
-    ids = cut_lineage(chosen.groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias(n)))
+    # an id that represents one group may also stand on a copy in another, so all its rows count
+    ids = cut_lineage(groups.groupBy(F.col("doc_id").alias(key)).agg(
+        F.count("*").alias(n), F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias(mark)).where(F.col(mark)).drop(mark))
     rows = docs.join(ids, F.col(id_col).cast("long").eqNullSafe(F.col(key)))
     if ids.where(F.col(n) > 1).isEmpty():
         return rows.select(docs.columns)
