@@ -43,7 +43,7 @@ def tables(spark):
 
 def test_matches_equal_plain_comparison(tables):
     docs, items, docs_df, items_df = tables
-    want = {}
+    want, whole = {}, set()
     for doc_id, text in docs:
         words = plain_words(text)
         for item_id, item in enumerate(map(plain_words, items)):
@@ -54,14 +54,29 @@ def test_matches_equal_plain_comparison(tables):
                     best = float(words == item)
                 if best >= 0.8:
                     want[doc_id, item_id] = best
+                if any(len(w) == len(item) >= 5 and plain_similarity(w, item) >= 0.8 for w in windows):
+                    whole.add((doc_id, item_id))
     got = {(r.doc_id, r.item_id): r.similarity for r in dc.benchmark_matches(docs_df, items_df).collect()}
     exact = {k for k, v in want.items() if v > 0.9}
-    assert exact <= got.keys() <= want.keys()
-    assert len(got) >= 0.9 * len(want) and len(exact) > 7
+    assert exact | whole <= got.keys() <= want.keys()
+    assert len(got) >= len(want) - 1 and len(exact) > 7
     # a passage cut off by the document's end may have a slightly better window than the aligned one
     assert all(want[k] - 0.1 < got[k] < want[k] + 1e-9 for k in exact)
 
 
+def test_one_changed_word_hides_no_passage(spark):
+    rng = random.Random(11)
+    items = [[f"w{rng.randrange(5000)}" for _ in range(rng.randint(49, 59))] for _ in range(40)]
+    docs = []
+    for i in range(1200):
+        words = list(items[i % 40])
+        words[rng.randrange(5, len(words) - 5)] = f"changed{i}"
+        docs.append((i, " ".join(words), None))
+    found = dc.benchmark_matches(spark.createDataFrame(docs, DOCS), spark.createDataFrame(
+        [(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    assert found.select("doc_id").distinct().count() >= 1198
+
+
 def test_contaminated_documents_go(tables):
     docs, _, docs_df, items_df = tables
     found = {r.doc_id for r in dc.benchmark_matches(docs_df, items_df).collect()}

@@ -68,7 +68,7 @@ def _blocks(fingerprint: Column) -> Column:
                      for b in range(BLOCKS)))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, words: int = 5, radius: int = 15,
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, words: int = 5, radius: int = 19,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, item_id, start_word, n_words, distance, similarity``: each item's best window per document.
 
@@ -76,6 +76,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     occurs, over lower-case letters and digits.  A text of fewer words is one shingle.  NULL texts and
     texts without words match nothing; repeated rows count once.  Among equally similar windows the
     first one is reported.
+
+    A fingerprint finds its likes by chance: at a similarity of exactly 0.8, about 0.09 % of the pairs
+    differ in more than 19 bits and are missed; above it, fewer are.
     """
     items = benchmark.select(F.col("item_id"), _words(F.col("text")).alias("words")).where("size(words) > 0").withColumn(
         "shingles", _shingles(F.col("words"), words))
@@ -118,7 +121,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     return best.select("doc_id", "item_id", "b.start_word", "b.n_words", "b.distance", (-F.col("b.worst")).alias("similarity"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, words: int = 5, radius: int = 15,
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, words: int = 5, radius: int = 19,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; columns are unchanged."""
     key = free_name(docs, "found_id")
