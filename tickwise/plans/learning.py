@@ -165,9 +165,9 @@ def _sequence_scored(spark: SparkSession, data_dir: str):
 
 
 def sequence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's next close forecast from its last three-bar window."""
+    """Each ticker's next close forecast from its last three-bar window; NULL where the window can't be used."""
     model, _ = _sequence_scored(spark, data_dir)
-    last = fc.forecast_frame(prep.last_sequence(spark, data_dir))
+    last = fc.forecast_frame(prep.last_sequence(spark, data_dir), keep_all=True)
     return fc.apply_sequence_model(model, last).select("ticker", "ts", "last_close", "forecast")
 
 
