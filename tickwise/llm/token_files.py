@@ -9,54 +9,20 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tickwise.llm.bpe import vocabulary_path
-from tickwise.llm.common import map_stream, portions, read
+from tickwise.llm.common import map_stream, read
 from tickwise.llm.token_coder import decode_block, encode_block
+from tickwise.llm.word_tokenizer import word_tokenizer
 from tickwise.session import shared_dir
 
 BLOCK_TOKENS = 1 << 20
-CACHED_WORDS = 500_000
-
-
-class WordTokenizer:
-    """The ``tokenizers`` library for vocabularies that drop white space, asked once for each new word."""
-
-    def __init__(self, path: str):
-        self.library = Tokenizer.from_file(path)
-        self.library.no_padding()
-        self.library.no_truncation()
-        self.size = self.library.get_vocab_size()
-        self.known: dict[str, bytes] = {}
-
-    def encode_batch(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text; spaces and line feeds separate words that encode on their own."""
-        for part in portions(texts):
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            cut = [t.replace("\n", " ").split(" ") for t in part]
-            new = [w for w in set(chain.from_iterable(cut)) if w not in self.known]
-            for i in range(0, len(new), 2000):  # the library's results are large
-                coded = self.library.encode_batch(new[i:i + 2000], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new[i:], coded))
-            for words in cut:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
-
-
-@lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for each vocabulary file and process."""
-    return WordTokenizer(path)
-
 
 _ROW = ("part int, block int, start bigint, n_tokens bigint, doc_ids array<bigint>, sizes array<bigint>, coded binary")
 
