@@ -13,6 +13,8 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -23,11 +25,13 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.bpe import WORDS, byte_letters, vocabulary_path
+from tickwise.llm.bpe import WORDS, byte_letters, text_chunks, vocabulary_path
 from tickwise.llm.common import map_stream, portions, read
 from tickwise.session import shared_dir
 
 BLOCK_CHARS = 1 << 23
+CACHED = 400_000
+"""Encoded chunks, and aligned windows, that a worker remembers; it bounds memory, not results."""
 _BLOCK = ("doc_ids array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, n_links array<bigint>, groups array<string>, "
           "sizes binary, windows binary, link_sizes binary, links binary, pairs array<bigint>, pair_counts array<bigint>")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -51,15 +55,30 @@ class TokenizerPair:
         self.size_a, self.size_b = (np.array(list(map(len, t))) for t in (self.bytes_a, self.bytes_b))
         self.spaced_a, self.spaced_b = (np.array([w.startswith(b" ") for w in t]) for t in (self.bytes_a, self.bytes_b))
 
-    def encode(self, texts: list[str]):
-        """The ids of each text by both; none where the tokens don't spell a space and the text."""
-        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
-            spaced = " " + text
-            a, raw = self.a.encode_ordinary(spaced), spaced.encode()
-            if text and b"".join(map(self.bytes_a.__getitem__, a)) == raw == b"".join(map(self.bytes_b.__getitem__, b)):
-                yield np.array(a, np.int32), np.array(b, np.int32)
-            else:
-                yield np.empty(0, np.int32), np.empty(0, np.int32)
+        # no token of either crosses a chunk, so a chunk's ids are asked for once
+        self.known_a: dict[str, bytes] = {}
+        self.known_b: dict[str, bytes] = {}
+        self.unspelled: set[str] = set()
+        self.align = lru_cache(CACHED)(self._align)
+
+    def _learn(self, chunks: set[str]) -> None:
+        if len(self.known_a) > CACHED:
+            for known in (self.known_a, self.known_b, self.unspelled):
+                known.clear()
+        new = [c for c in chunks if c not in self.known_a]
+        for chunk, b in zip(new, self.b.encode([c[1:] for c in new], num_threads=1)):
+            a, raw = self.a.encode_ordinary(chunk), chunk.encode()
+            self.known_a[chunk], self.known_b[chunk] = array("i", a).tobytes(), array("i", b).tobytes()
+            if b"".join(map(self.bytes_a.__getitem__, a)) != raw or b"".join(map(self.bytes_b.__getitem__, b)) != raw:
+                self.unspelled.add(chunk)
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        """The ids of each text by both, as 32-bit integers; none where the tokens don't spell a space and the text."""
+        cut = [text_chunks(" " + t) for t in texts]
+        self._learn(set(chain.from_iterable(cut)))
+        for text, chunks in zip(texts, cut):
+            spelled = text and self.unspelled.isdisjoint(chunks)
+            yield tuple(b"".join(map(known.__getitem__, chunks)) if spelled else b"" for known in (self.known_a, self.known_b))
 
     def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first tokens of each window: both start with a space, at the same byte."""
@@ -69,20 +88,25 @@ class TokenizerPair:
         cut_b = np.flatnonzero(self.spaced_b[b] & anchors[starts_b])
         return np.searchsorted(starts_a, starts_b[cut_b]), cut_b
 
-    def align(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
+    def _align(self, ids_a: bytes, ids_b: bytes) -> tuple[str, tuple[int, ...]]:
         """The groups of two runs of tokens with the same text, and the pairs of tokens that overlap."""
-        groups, links, i, j, end_a, end_b, from_a, from_b = [], [], 0, 0, self.size_a[a[0]], self.size_b[b[0]], 0, 0
+        a, b = memoryview(ids_a).cast("i").tolist(), memoryview(ids_b).cast("i").tolist()
+        groups, links, i, j, from_a, from_b = [], [], 0, 0, 0, 0
+        left_a, left_b = len(self.bytes_a[a[0]]), len(self.bytes_b[b[0]])
         while True:
             links.append(a[i] << 32 | b[j])
-            next_a, next_b = end_a <= end_b, end_b <= end_a
-            i, j = i + next_a, j + next_b
-            if next_a and next_b:
+            if left_a < left_b:
+                i, left_b = i + 1, left_b - left_a
+                left_a = len(self.bytes_a[a[i]])
+            elif left_b < left_a:
+                j, left_a = j + 1, left_a - left_b
+                left_b = len(self.bytes_b[b[j]])
+            else:
+                i, j = i + 1, j + 1
                 groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-                from_a, from_b = i, j
                 if i == len(a):
-                    return ";".join(groups), links
-            end_a += self.size_a[a[i]] if next_a else 0
-            end_b += self.size_b[b[j]] if next_b else 0
+                    return ";".join(groups), tuple(links)
+                from_a, from_b, left_a, left_b = i, j, len(self.bytes_a[a[i]]), len(self.bytes_b[b[j]])
 
 
 @lru_cache(maxsize=2)
@@ -98,17 +122,17 @@ class _Windows(dict):
         self.tokenizers, self.groups, self.links = tokenizers, [], []
 
     def __missing__(self, ids: tuple[bytes, bytes]) -> int:
-        groups, links = self.tokenizers.align(*(memoryview(i).cast("i").tolist() for i in ids))
+        groups, links = self.tokenizers.align(*ids)
         self.groups.append(groups)
         self.links.append(links)
         self[ids] = number = len(self)
         return number
 
-    def of(self, a: np.ndarray, b: np.ndarray) -> list[int]:
+    def of(self, ids_a: bytes, ids_b: bytes) -> list[int]:
         """The windows of a document."""
-        if not len(a):
+        if not ids_a:
             return []
-        (cut_a, cut_b), ids_a, ids_b = self.tokenizers.cuts(a, b), a.tobytes(), b.tobytes()
+        cut_a, cut_b = self.tokenizers.cuts(np.frombuffer(ids_a, np.int32), np.frombuffer(ids_b, np.int32))
         at_a, at_b = [*(4 * cut_a).tolist(), len(ids_a)], [*(4 * cut_b).tolist(), len(ids_b)]
         return [self[ids_a[i:j], ids_b[k:m]] for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:])]
 
@@ -122,12 +146,12 @@ def write_blocks(docs: DataFrame, byte_vocabulary: str, piece_model: str, folder
         for b in batches:
             ids, texts = iter(b["doc_id"]), [t or "" for t in b["text"]]
             for part in portions(texts):
-                for text, (tokens_a, tokens_b) in zip(part, tokenizers.encode(part)):
-                    found = windows.of(tokens_a, tokens_b)
+                for text, (ids_a, ids_b) in zip(part, tokenizers.encode(part)):
+                    found = windows.of(ids_a, ids_b)
                     groups = ";".join(map(windows.groups.__getitem__, found))
                     n_links = sum(map(len, map(windows.links.__getitem__, found)))
                     digest = hashlib.sha256(groups.encode()).hexdigest() if digests and groups else groups
-                    out.append((next(ids), len(tokens_a), len(tokens_b), groups.count("|"), n_links, digest, np.array(found, np.int32)))
+                    out.append((next(ids), len(ids_a) // 4, len(ids_b) // 4, groups.count("|"), n_links, digest, np.array(found, np.int32)))
                     chars += len(text)
                     if chars >= BLOCK_CHARS:
                         yield _block(out, windows)

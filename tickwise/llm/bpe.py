@@ -175,7 +175,7 @@ class Encoder:
         vocabulary's pattern crosses such a cut, and most of the chunks have been seen before.
         """
         for part in portions(texts):
-            cut = [_chunks(t) for t in part]
+            cut = list(map(text_chunks, part))
             self._learn_chunks(set(chain.from_iterable(cut)))
             for chunks in cut:
                 yield np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), "<u4")
@@ -185,7 +185,8 @@ class Encoder:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def _chunks(text: str) -> list[str]:
+def text_chunks(text: str) -> list[str]:
+    """Pieces of ``text`` that encode on their own; joined, they give it back."""
     if "\0" in text or _WIDE.search(text):
         return _SINGLE.split(text)
     return text.replace(" ", "\0 ").split("\0")
