@@ -13,10 +13,9 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +24,11 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.bpe import WORDS, byte_letters, text_chunks, vocabulary_path
+from tickwise.llm.bpe import WORDS, byte_letters, vocabulary_path
 from tickwise.llm.common import map_stream, portions, read
 from tickwise.session import shared_dir
 
-BLOCK_CHARS = 1 << 23
-CACHED = 400_000
-"""Encoded chunks, and aligned windows, that a worker remembers; it bounds memory, not results."""
+BLOCK_CHARS = 1 << 22
 _BLOCK = ("doc_ids array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, n_links array<bigint>, groups array<string>, "
           "sizes binary, windows binary, link_sizes binary, links binary, pairs array<bigint>, pair_counts array<bigint>")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -55,30 +52,16 @@ class TokenizerPair:
         self.size_a, self.size_b = (np.array(list(map(len, t))) for t in (self.bytes_a, self.bytes_b))
         self.spaced_a, self.spaced_b = (np.array([w.startswith(b" ") for w in t]) for t in (self.bytes_a, self.bytes_b))
 
-        # no token of either crosses a chunk, so a chunk's ids are asked for once
-        self.known_a: dict[str, bytes] = {}
-        self.known_b: dict[str, bytes] = {}
-        self.unspelled: set[str] = set()
-        self.align = lru_cache(CACHED)(self._align)
-
-    def _learn(self, chunks: set[str]) -> None:
-        if len(self.known_a) > CACHED:
-            for known in (self.known_a, self.known_b, self.unspelled):
-                known.clear()
-        new = [c for c in chunks if c not in self.known_a]
-        for chunk, b in zip(new, self.b.encode([c[1:] for c in new], num_threads=1)):
-            a, raw = self.a.encode_ordinary(chunk), chunk.encode()
-            self.known_a[chunk], self.known_b[chunk] = array("i", a).tobytes(), array("i", b).tobytes()
-            if b"".join(map(self.bytes_a.__getitem__, a)) != raw or b"".join(map(self.bytes_b.__getitem__, b)) != raw:
-                self.unspelled.add(chunk)
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
-        """The ids of each text by both, as 32-bit integers; none where the tokens don't spell a space and the text."""
-        cut = [text_chunks(" " + t) for t in texts]
-        self._learn(set(chain.from_iterable(cut)))
-        for text, chunks in zip(texts, cut):
-            spelled = text and self.unspelled.isdisjoint(chunks)
-            yield tuple(b"".join(map(known.__getitem__, chunks)) if spelled else b"" for known in (self.known_a, self.known_b))
+        # what a token adds to the text of its groups, by whether it is the last of its tokenizer in a group
+        self.marks_a = [[f"{i}{sign}" for i in range(len(self.bytes_a))] for sign in ",|"]
+        self.marks_b = [[f"{i}{sign}" for i in range(len(self.bytes_b))] for sign in ",;"]
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of each text by both; none where the tokens don't spell a space and the text."""
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            spaced = " " + text
+            a = self.a.encode_ordinary(spaced) if text and b"".join(map(self.bytes_b.__getitem__, b)) == spaced.encode() else []
+            yield np.array(a, np.int32), np.array(b if a else [], np.int32)
 
     def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first tokens of each window: both start with a space, at the same byte."""
@@ -88,25 +71,21 @@ class TokenizerPair:
         cut_b = np.flatnonzero(self.spaced_b[b] & anchors[starts_b])
         return np.searchsorted(starts_a, starts_b[cut_b]), cut_b
 
-    def _align(self, ids_a: bytes, ids_b: bytes) -> tuple[str, tuple[int, ...]]:
-        """The groups of two runs of tokens with the same text, and the pairs of tokens that overlap."""
-        a, b = memoryview(ids_a).cast("i").tolist(), memoryview(ids_b).cast("i").tolist()
-        groups, links, i, j, from_a, from_b = [], [], 0, 0, 0, 0
-        left_a, left_b = len(self.bytes_a[a[0]]), len(self.bytes_b[b[0]])
-        while True:
-            links.append(a[i] << 32 | b[j])
-            if left_a < left_b:
-                i, left_b = i + 1, left_b - left_a
-                left_a = len(self.bytes_a[a[i]])
-            elif left_b < left_a:
-                j, left_a = j + 1, left_a - left_b
-                left_b = len(self.bytes_b[b[j]])
-            else:
-                i, j = i + 1, j + 1
-                groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-                if i == len(a):
-                    return ";".join(groups), tuple(links)
-                from_a, from_b, left_a, left_b = i, j, len(self.bytes_a[a[i]]), len(self.bytes_b[b[j]])
+    def align(self, windows: list[tuple[bytes, bytes]]) -> Iterator[tuple[str, np.ndarray]]:
+        """For each window the text of its groups and the pairs of tokens that overlap, ``a``'s id in the upper 32 bits."""
+        a, b = (np.frombuffer(b"".join(ids), np.int32) for ids in zip(*windows))
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        ends, shared = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b, assume_unique=True)
+        # every stretch between two ends belongs to one token of each
+        links = a[np.searchsorted(ends_a, ends)].astype(np.int64) << 32 | b[np.searchsorted(ends_b, ends)]
+        groups = [np.searchsorted(shared, e) for e in (ends_a, ends_b)]
+        last = [(shared[g] == e).tolist() for g, e in zip(groups, (ends_a, ends_b))]
+        marks = [m[x][i] for m, ids, ends in ((self.marks_a, a, last[0]), (self.marks_b, b, last[1])) for i, x in zip(ids.tolist(), ends)]
+        ordered = list(map(marks.__getitem__, np.argsort(np.concatenate(groups), kind="stable").tolist()))
+        tokens = np.cumsum([(len(x) + len(y)) // 4 for x, y in windows])
+        until = np.searchsorted(ends, ends_a[np.cumsum([len(x) // 4 for x, _ in windows]) - 1]) + 1
+        for i, j, k, m in zip([0, *tokens.tolist()], tokens.tolist(), [0, *until.tolist()], until.tolist()):
+            yield "".join(ordered[i:j]), links[k:m]
 
 
 @lru_cache(maxsize=2)
@@ -116,26 +95,30 @@ def tokenizer_pair(byte_vocabulary: str, piece_model: str) -> TokenizerPair:
 
 
 class _Windows(dict):
-    """Numbers a block's distinct windows, keyed by the ids of both tokenizers, and aligns each once."""
+    """Numbers a block's distinct windows, keyed by the ids of both tokenizers."""
 
     def __init__(self, tokenizers: TokenizerPair):
         self.tokenizers, self.groups, self.links = tokenizers, [], []
 
     def __missing__(self, ids: tuple[bytes, bytes]) -> int:
-        groups, links = self.tokenizers.align(*ids)
-        self.groups.append(groups)
-        self.links.append(links)
         self[ids] = number = len(self)
         return number
 
-    def of(self, ids_a: bytes, ids_b: bytes) -> list[int]:
+    def of(self, a: np.ndarray, b: np.ndarray) -> list[int]:
         """The windows of a document."""
-        if not ids_a:
+        if not len(a):
             return []
-        cut_a, cut_b = self.tokenizers.cuts(np.frombuffer(ids_a, np.int32), np.frombuffer(ids_b, np.int32))
+        (cut_a, cut_b), ids_a, ids_b = self.tokenizers.cuts(a, b), a.tobytes(), b.tobytes()
         at_a, at_b = [*(4 * cut_a).tolist(), len(ids_a)], [*(4 * cut_b).tolist(), len(ids_b)]
         return [self[ids_a[i:j], ids_b[k:m]] for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:])]
 
+    def align_new(self) -> None:
+        """Align the windows that have come since the last call, all at once."""
+        if new := list(islice(self, len(self.groups), None)):
+            groups, links = zip(*self.tokenizers.align(new))
+            self.groups += groups
+            self.links += links
+
 
 def write_blocks(docs: DataFrame, byte_vocabulary: str, piece_model: str, folder: str, digests: bool = False, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
@@ -143,19 +126,21 @@ def write_blocks(docs: DataFrame, byte_vocabulary: str, piece_model: str, folder
     def blocks(batches):
         tokenizers = tokenizer_pair(byte_vocabulary, piece_model)
         windows, out, chars = _Windows(tokenizers), [], 0
-        for b in batches:
-            ids, texts = iter(b["doc_id"]), [t or "" for t in b["text"]]
+        for batch in batches:
+            ids, texts = iter(batch["doc_id"]), [t or "" for t in batch["text"]]
             for part in portions(texts):
-                for text, (ids_a, ids_b) in zip(part, tokenizers.encode(part)):
-                    found = windows.of(ids_a, ids_b)
-                    groups = ";".join(map(windows.groups.__getitem__, found))
-                    n_links = sum(map(len, map(windows.links.__getitem__, found)))
+                tokens = list(tokenizers.encode(part))
+                found = list(starmap(windows.of, tokens))
+                windows.align_new()
+                for text, (a, b), numbers in zip(part, tokens, found):
+                    groups = "".join(map(windows.groups.__getitem__, numbers))[:-1]
+                    n_links = sum(map(len, map(windows.links.__getitem__, numbers)))
                     digest = hashlib.sha256(groups.encode()).hexdigest() if digests and groups else groups
-                    out.append((next(ids), len(ids_a) // 4, len(ids_b) // 4, groups.count("|"), n_links, digest, np.array(found, np.int32)))
-                    chars += len(text)
-                    if chars >= BLOCK_CHARS:
-                        yield _block(out, windows)
-                        windows, out, chars = _Windows(tokenizers), [], 0
+                    out.append((next(ids), len(a), len(b), groups.count("|"), n_links, digest, np.array(numbers, np.int32)))
+                chars += sum(map(len, part))
+                if chars >= BLOCK_CHARS:
+                    yield _block(out, windows)
+                    windows, out, chars = _Windows(tokenizers), [], 0
         if out:
             yield _block(out, windows)
 
@@ -167,7 +152,7 @@ def _block(out: list[tuple], windows: _Windows) -> dict[str, list]:
     *columns, found = zip(*out)
     flat = np.concatenate(found)
     link_sizes = np.array(list(map(len, windows.links)), np.int32)
-    pairs, links = np.unique(np.array(list(chain.from_iterable(windows.links)), np.int64), return_inverse=True)
+    pairs, links = np.unique(np.concatenate([np.empty(0, np.int64), *windows.links]), return_inverse=True)
     uses = np.repeat(np.bincount(flat, minlength=len(link_sizes)), link_sizes)
     counts = np.bincount(links, uses, len(pairs)).astype(np.int64)
     packed = [np.array(list(map(len, found)), np.int32), flat, link_sizes, links.astype(np.int32)]
