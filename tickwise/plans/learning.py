@@ -13,7 +13,10 @@ from tickwise.operators import datasets as ds
 from tickwise.operators import features as feats
 from tickwise.operators import forecast as fc
 from tickwise.operators import indicators as ind
+from tickwise.operators import learners
 from tickwise.operators import models as ml
+from tickwise.operators import trades as tr
+from tickwise.operators import walk_forward as wf
 from tickwise.plans import prep
 from tickwise.session import table_path
 from tickwise.sources.bars import bars
@@ -139,11 +142,16 @@ def _wide_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.shift_label(wide, "isUp_close", -1)
 
 
-def walk_forward_models(spark: SparkSession, data_dir: str, history: int = 200, refit_every: int = 1) -> DataFrame:
+def walk_forward_models(spark: SparkSession, data_dir: str, history: int = 200) -> DataFrame:
     """Per bar, three classifiers trained on the previous 200 bars of the 36 wide flags
-    predict the next bar's move."""
-    rows = _wide_labelled(spark, data_dir)
-    return fc.walk_forward_models(rows, feats.WIDE_FLAGS, "predict_isUp_close", history, refit_every)
+    predict the next bar's move; the support vectors have no probability."""
+    label = "predict_isUp_close"
+    models = {"logistic": learners.logistic, "svm": learners.support_vectors, "tree": learners.tree}
+    scored = wf.predict_each_row(_wide_labelled(spark, data_dir), feats.WIDE_FLAGS, label, models, history)
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("score")) for m in models])).alias("s")
+    return scored.select("ticker", "ts", label, each).select(
+        "ticker", "ts", "s.model", (F.col("s.score") > 0.5).cast("int").alias("prediction"),
+        F.when(F.col("s.model") != "svm", F.col("s.score")).alias("probability"), F.col(label).alias("actual"))
 
 
 def ensemble_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +159,27 @@ def ensemble_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.ensemble_agreement(walk_forward_models(spark, data_dir))
 
 
+def model_signal_backtest(spark: SparkSession, data_dir: str, history: int = 200) -> DataFrame:
+    """Trades on bars where two classifiers of a coming 5% rise agree, each with the outcome of a 3% bracket over five bars.
+
+    Both learn from the 200 bars whose labels are known by then, so later bars never change a signal.
+    """
+    label = "5pctChange_high_5periods_forward"
+    rows = wf.price_range_ahead(ind.forward_move_labels(bars(spark, data_dir)), 5)
+    models = {"svm": learners.support_vectors, "gbt": learners.boosted_trees}
+    scored = wf.predict_each_row(feats.features_wide(rows, drop_warmup=False), feats.WIDE_FLAGS, label, models, history, gap=4,
+                                 keep=("close", "high_ahead", "low_ahead"))
+    both = scored.withColumns({m: (F.col(m) > 0.5).cast("int") for m in models})
+    trades = wf.bracket_trades(both, (F.col("svm") == 1) & (F.col("gbt") == 1), (F.col("svm") == 0) & (F.col("gbt") == 0), 3)
+    return trades.select("ticker", "ts", F.col(label).alias("label"), "svm", "gbt", "direction", "best", "worst", "trade_pl")
+
+
+def model_signal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker totals of the trades of ``model_signal_backtest`` whose outcome is known."""
+    trades = model_signal_backtest(spark, data_dir).filter("trade_pl is not null")
+    return tr.outcome_summary(trades).select("ticker", "profit", "best_sum", "worst_sum", "good", "bad", "total")
+
+
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
     wins = ds.sequence_windows(prep._sequence_rows(spark, data_dir), prep.SEQ_COLUMNS, "close", 3, 1)
     wins = ds.time_split(wins, 0.2, name="wsplit")
