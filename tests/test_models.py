@@ -76,3 +76,25 @@ def test_knn_classifier_laws(spark):
     share = train.groupBy("label").count().toPandas()["count"]
     majority = share.max() / share.sum()
     assert (got["prediction"] == got["outcome"]).mean() >= majority - 0.02
+
+
+def test_neighbour_grid_equals_a_plain_vote(spark):
+    rows = _rows(spark, 40).unionByName(_rows(spark, 12).withColumn("sample_id", F.col("sample_id") + 100)).withColumn("m3", F.lit(2.5))
+    got = {(r.metric, r.weights, r.k): (r.n, r.correct) for r in ml.neighbour_grid(rows, MEASURES, block_rows=15).collect()}
+    pdf = rows.toPandas().sort_values("sample_id")
+    x, y = pdf[["m1", "m2"]].to_numpy(), pdf["label"].to_numpy()
+    x = (x - x.mean(0)) / x.std(0)
+    assert len(got) == 52
+    for metric in ("euclidean", "manhattan"):
+        for k in range(2, 15):
+            right = {"uniform": 0, "distance": 0}
+            for i in range(len(x)):
+                gap = np.abs(x - x[i])
+                dist = np.round(gap.sum(1) if metric == "manhattan" else np.sqrt((gap ** 2).sum(1)), 9)
+                near = [j for j in np.argsort(dist, kind="stable") if j != i][:k]
+                right["uniform"] += (2 * y[near].sum() > k) == y[i]
+                zero = [j for j in near if dist[j] == 0]
+                weight = {j: 1.0 for j in zero} or {j: 1 / dist[j] for j in near}
+                right["distance"] += (sum(w for j, w in weight.items() if y[j]) > sum(w for j, w in weight.items() if not y[j])) == y[i]
+            for weights, correct in right.items():
+                assert got[metric, weights, k] == (len(x), correct)

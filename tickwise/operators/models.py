@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
@@ -23,9 +23,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tickwise.operators.datasets import hash_fraction
+from tickwise.operators.datasets import hash_fraction, standard_fit, standard_transform
+from tickwise.operators.neighbours import METRICS, NeighbourIndex
 
 SPLIT_SEED = 39
 PREDICTION_SCHEMA = "sample_id bigint, outcome string, prediction string, probability double"
@@ -122,78 +122,51 @@ def knn_classify(rows: DataFrame, measures: Sequence[str], ks: Sequence[int] = (
     ``b`` as many times as a Poisson(1) draw seeded by its id and ``b`` (the
     distributed form of a bootstrap), and each bag votes with its own k.
 
-    The search is exact and runs on the executors.  Training rows are dealt
-    into blocks and test rows into chunks of about ``block_rows``; every
-    (chunk, block) pair meets in one ``cogroup`` task that computes the
-    distances with NumPy and keeps each test row's k nearest weighted rows of
-    that block per bag.  A window per (test row, bag) then merges the blocks'
-    candidates in distance order until k copies are counted.  A task holds
-    one block and one chunk, whatever the table size, and no pair of rows
-    becomes a row.
+    The search is exact: ``NeighbourIndex`` compares a test row only with blocks
+    of training rows that may hold a near one.
     """
-    spark = rows.sparkSession
     train, test = split_rows(rows)
     model = Pipeline(stages=scaled_features(measures)).fit(train)
-    n_train, n_test = train.count(), test.count()
-    n_blocks = max(1, -(-n_train // block_rows))
-    n_chunks = max(1, -(-n_test // block_rows))
-    ks = [int(k) for k in ks]
-    weights = F.array(*[poisson_weight(hash_fraction("sample_id", seed * 1000 + b)) for b in range(len(ks))])
-    tr = (model.transform(train)
-          .select(F.col("sample_id").alias("train_id"), vector_to_array("features").alias("f"),
-                  F.col("label").cast("double").alias("y"), weights.alias("w"),
-                  F.pmod(F.xxhash64("sample_id"), F.lit(n_blocks)).alias("blk"))
-          .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1)))))
-    te = (model.transform(test)
-          .select("sample_id", vector_to_array("features").alias("f"),
-                  F.pmod(F.xxhash64("sample_id"), F.lit(n_chunks)).alias("chunk"))
-          .withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    dim = len(measures)
-    none = pd.DataFrame({"sample_id": np.array([], np.int64), "bag": np.array([], np.int32),
-                         "dist": np.array([], float), "train_id": np.array([], np.int64),
-                         "y": np.array([], float), "w": np.array([], np.int64)})
-
-    def nearest(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or t.empty:
-            return none
-        xq = np.array(q["f"].tolist(), dtype=float).reshape(len(q), dim)
-        xt = np.array(t["f"].tolist(), dtype=float).reshape(len(t), dim)
-        w = np.array(t["w"].tolist(), dtype=np.int64).reshape(len(t), len(ks))
-        yt, ids, qids = t["y"].to_numpy(float), t["train_id"].to_numpy(np.int64), q["sample_id"].to_numpy(np.int64)
-        tn = (xt ** 2).sum(axis=1)
-        out = []
-        step = max(1, 20_000_000 // len(t))
-        for lo in range(0, len(q), step):
-            qc = xq[lo:lo + step]
-            d = np.maximum((qc ** 2).sum(axis=1)[:, None] + tn[None, :] - 2.0 * qc @ xt.T, 0.0)
-            for b, k in enumerate(ks):
-                live = np.flatnonzero(w[:, b] > 0)
-                if live.size == 0:
-                    continue
-                kk = min(k, live.size)
-                db = d[:, live]
-                pick = np.argpartition(db, kk - 1, axis=1)[:, :kk]
-                rows_i = np.repeat(np.arange(len(qc)), kk)
-                cols = live[pick.ravel()]
-                out.append(pd.DataFrame({"sample_id": qids[lo:lo + step][rows_i], "bag": b,
-                                         "dist": db[rows_i, pick.ravel()], "train_id": ids[cols],
-                                         "y": yt[cols], "w": w[cols, b]}))
-        return pd.concat(out, ignore_index=True) if out else none
-
-    cand = (te.groupBy("chunk", "blk").cogroup(tr.groupBy("chunk", "blk"))
-            .applyInPandas(nearest, "sample_id bigint, bag int, dist double, train_id bigint, y double, w long"))
-    k_of = F.element_at(F.array(*[F.lit(k) for k in ks]), F.col("bag") + 1)
-    w = Window.partitionBy("sample_id", "bag").orderBy("dist", "train_id")
-    before = F.coalesce(F.sum("w").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    taken = (cand.withColumn("_take", F.least(F.col("w"), F.greatest(k_of - before, F.lit(0))))
-             .filter(F.col("_take") > 0))
-    votes = taken.groupBy("sample_id", "bag").agg((F.sum(F.col("_take") * F.col("y")) / F.sum("_take")).alias("vote"))
-    prob = votes.groupBy("sample_id").agg((F.sum("vote") / F.lit(len(ks))).alias("probability"))
+    copies = F.array(*[poisson_weight(hash_fraction("sample_id", seed * 1000 + b)).cast("long") for b in range(len(ks))])
+    points = lambda part, *columns: model.transform(part).select(F.col("sample_id").alias("id"), vector_to_array("features").alias("x"), *columns)
+    found = NeighbourIndex(points(train, copies.alias("copies")), block_rows=block_rows).search(points(test), ks)
+    labels = train.select(F.col("sample_id").alias("neighbour"), "label")
+    votes = found.join(labels, "neighbour").groupBy("id", "bag").agg((F.sum(F.col("copies") * F.col("label")) / F.sum("copies")).alias("vote"))
+    prob = votes.groupBy(F.col("id").alias("sample_id")).agg((F.sum("vote") / F.lit(len(ks))).alias("probability"))
     return (test.select("sample_id", "outcome").join(prob, "sample_id")
             .select("sample_id", "outcome", F.when(F.col("probability") > 0.5, "W").otherwise("L").alias("prediction"),
                     "probability"))
 
 
+def neighbour_grid(rows: DataFrame, measures: Sequence[str], ks: Sequence[int] = range(2, 15), block_rows: int = 10_000) -> DataFrame:
+    """How often a setup's nearest others vote for its own outcome, by ``metric``, ``weights`` and ``k``.
+
+    A vote counts 1 (uniform) or 1 / distance; neighbours at distance 0 then outvote all others.  Ties give L.
+    """
+    most = max(ks)
+    scaled = standard_transform(rows.select("sample_id", *measures), standard_fit(rows, measures), measures)
+    points = scaled.select(F.col("sample_id").alias("id"), F.array(*[F.coalesce(F.col(m), F.lit(0.0)) for m in measures]).alias("x"), F.array(F.lit(1).cast("long")).alias("copies"))
+    labels = rows.select(F.col("sample_id").alias("neighbour"), F.col("label").alias("vote"))
+    own, parts = rows.select(F.col("sample_id").alias("id"), "label"), []
+    for metric in METRICS:
+        found = NeighbourIndex(points, metric, block_rows).search(points, [most + 1]).filter("id != neighbour").join(labels, "neighbour")
+        near = Window.partitionBy("id").orderBy("dist", "neighbour")
+        won, at_zero = F.col("vote") == 1, F.col("dist") == 0
+        total = lambda value: F.sum(value).over(near)
+        weight = F.when(at_zero, 0.0).otherwise(1 / F.when(~at_zero, F.col("dist")))
+        sums = found.select(
+            "id", F.row_number().over(near).alias("k"), F.lead("dist").over(near).isNull().alias("last"),
+            (2 * total(won.cast("int")) > total(F.lit(1))).alias("uniform"),
+            F.when(total(at_zero.cast("int")) > 0, 2 * total((won & at_zero).cast("int")) > total(at_zero.cast("int")))
+            .otherwise(total(F.when(won, weight).otherwise(0.0)) > total(F.when(won, 0.0).otherwise(weight))).alias("distance"))
+        # a setup with fewer others than k asks all of them
+        serves = F.filter(F.array(*map(F.lit, ks)), lambda k: (k == F.col("k")) | (F.col("last") & (k > F.col("k"))))
+        each = sums.filter(F.col("k") <= most).withColumn("k", F.explode(serves)).join(own, "id")
+        parts += [each.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(weights) == (F.col("label") == 1)).alias("correct"))
+                  .select(F.lit(metric).alias("metric"), F.lit(weights).alias("weights"), "k", "n", "correct") for weights in ("uniform", "distance")]
+    return reduce(DataFrame.unionAll, parts).withColumn("accuracy", F.col("correct") / F.col("n"))
+
+
 def confusion_matrix(pred: DataFrame, classes: Sequence[str] = ("W", "L")) -> DataFrame:
     """Counts by actual and predicted class, zero counts included."""
     spark = pred.sparkSession

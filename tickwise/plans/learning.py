@@ -70,6 +70,11 @@ def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classify(spark, data_dir, "knn_classifier")
 
 
+def neighbour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the 2 to 14 most similar setups tell a setup's outcome, by distance and weighting."""
+    return ml.neighbour_grid(_rows(spark, data_dir), MEASURES)
+
+
 def mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense network with sigmoid hidden layers."""
     return _classify(spark, data_dir, "mlp_classifier")
