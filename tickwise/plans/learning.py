@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import datasets as ds
+from tickwise.operators import estimators
 from tickwise.operators import features as feats
 from tickwise.operators import forecast as fc
 from tickwise.operators import indicators as ind
 from tickwise.operators import learners
 from tickwise.operators import models as ml
+from tickwise.operators import stats
 from tickwise.operators import trades as tr
 from tickwise.operators import walk_forward as wf
 from tickwise.plans import prep
-from tickwise.session import table_path
+from tickwise.session import cut_lineage, table_path
 from tickwise.sources.bars import bars
 from tickwise.sources.labeled import complete_setups, read_setups
 from tickwise.tables import MEASURES
@@ -95,6 +97,37 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.model_leaderboard({n: _classify(spark, data_dir, n) for n in CLASSIFIERS})
 
 
+def _study(spark: SparkSession, data_dir: str) -> tuple[list[str], DataFrame]:
+    """The measures left out and the held-out predictions of each tuned model, on clipped setups."""
+    clipped = stats.iqr_clip(read_setups(spark, data_dir), MEASURES)
+    found = stats.vif(clipped, list(MEASURES), 2).filter("drop").collect()
+    dropped = [m for m in MEASURES if m in {r.column_name for r in found}]
+    rows = cut_lineage(complete_setups(clipped))  # read by every fit
+    return dropped, estimators.tune(rows, [m for m in MEASURES if m not in dropped], estimators.study_models())
+
+
+def setup_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six tuned classifiers ranked on held-out setups, after clipping outliers and dropping the two most collinear measures."""
+    dropped, scored = _study(spark, data_dir)
+    found = scored.groupBy("model", "cv_accuracy").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg((F.col("prediction") == F.col("outcome")).cast("double")).alias("accuracy"))
+    rank = F.row_number().over(Window.orderBy(F.col("accuracy").desc(), "model"))  # one row per model
+    return found.select("model", F.array(*map(F.lit, dropped)).cast("array<string>").alias("dropped"), "n_test", "cv_accuracy", "accuracy", rank.alias("rank"))
+
+
+def setup_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen setting of each model of ``setup_study``, its confusion counts and its precision, recall and F-score per class."""
+    _, scored = _study(spark, data_dir)
+    each = scored.withColumn("class", F.explode(F.array(F.lit("W"), F.lit("L"))))
+    actual, predicted = F.col("outcome") == F.col("class"), F.col("prediction") == F.col("class")
+    counts = each.groupBy("model", "setting", "class").agg(
+        F.count_if(actual & predicted).alias("hits"), F.count_if(actual & ~predicted).alias("missed"), F.count_if(~actual & predicted).alias("false_alarms"))
+    hits = F.col("hits")
+    return counts.withColumns({
+        "precision": F.try_divide(hits, hits + F.col("false_alarms")), "recall": F.try_divide(hits, hits + F.col("missed")),
+        "f1": F.try_divide(2 * hits, 2 * hits + F.col("missed") + F.col("false_alarms"))})
+
+
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated accuracy of logistic regression over a grid, best refitted."""
     return ml.grid_search_cv(_rows(spark, data_dir), MEASURES)
