@@ -1,6 +1,7 @@
 """Main text of made-up pages with known articles, on sites with few and with many pages."""
 
 import random
+import time
 
 import pytest
 
@@ -77,3 +78,28 @@ def test_odd_pages(spark, made):
     assert got[:3] == [(1, ""), (2, ""), (3, "cut of")]
     assert [t for i, t in got if i == 4] == ["plain <b> text"] * 2 and len(got[-1][1]) == 5 * 50_001 - 1
     assert ht.main_text(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<svg-icon></svg-icon><title-bar></title-bar><p>one</p>", "one"),
+    ("<p>one <svg viewBox='0 0 1 1'/> two</p>", "one two"),
+    ("<p>one <svg><title>icon</title></svg> two</p>", "one two"),
+    ("<p><a title='don't'>link</a> two</p><p>World's end</p>", "link two\nWorld's end"),
+    ("<p data-x = \"a > b\" hidden>one</p>", "one"),
+    ("<p class=a'b>it's</p>", "it's")])
+def test_markup_never_swallows_text(page, want):
+    assert "\n".join(text for _, text in ht.blocks(page)) == want
+
+
+def test_broken_tags_take_time_in_proportion():
+    start = time.process_time()
+    for bad in ("<a title='x>", '<a title="', "<a '", "<svg ", "<a ="):
+        ht.blocks(bad * 100_000)
+    assert time.process_time() - start < 20
+
+
+def test_page_headers_go_and_article_headers_stay(spark):
+    rows = [(i, f"https://h{i}.example.org/", f"<body><header>Site {i} home</header><article><header><h1>Title {i}</h1></header><p>{'words of the text ' * 9}</p></article></body>", "x")
+            for i in range(30)]
+    got = {r.page_id: r.text for r in ht.main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: f"Title {i}\n{('words of the text ' * 9).strip()}" for i in range(30)}

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tickwise.llm.common import map_batches, read
 from tickwise.session import cut_lineage
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|template|textarea|noscript|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"""
-                    r"""|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S | re.I)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>|<(script|style|template|textarea|noscript|title|svg|iframe|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
+                    r"""|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)""", re.S | re.I)
+"""A comment, an element whose content is no text, or a tag; quotes count only around an attribute's value."""
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
@@ -97,7 +98,8 @@ def side_elements(branch: str) -> tuple[str, ...]:
     parts, named = branch.split(">"), []
     for i, part in enumerate(parts):
         name, _, classes = part.partition(".")
-        if name in _SIDE_ELEMENTS or name not in ("html", "body") and not _SIDE_NAMES.isdisjoint(re.split("[^a-z]+", classes)):
+        heads_page = name == "header" and not any(re.match("(article|main)\\b", p) for p in parts[:i])
+        if heads_page or name in _SIDE_ELEMENTS or name not in ("html", "body") and not _SIDE_NAMES.isdisjoint(re.split("[^a-z]+", classes)):
             named.append(">".join(parts[:i + 1]))
             if len(named) == _SIDE_DEPTH:
                 break
