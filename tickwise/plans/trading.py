@@ -133,7 +133,8 @@ def last_bar_sensitivity(spark: SparkSession, data_dir: str, factors=SENSITIVITY
     copied once per factor (a fixed, small grid), the last bar's close and
     adjusted close are scaled, the low follows a fall and the high a rise,
     and the trend score is recomputed per (ticker, factor).  Factor 1.0 is the
-    unchanged score.
+    unchanged score.  The score is NULL where the last bar's features are
+    incomplete, as after a close of 0.
     """
     b = bars(spark, data_dir)
     tail = b.withColumn("_rk", F.row_number().over(Window.partitionBy("ticker").orderBy(F.col("ts").desc())))
@@ -149,7 +150,5 @@ def last_bar_sensitivity(spark: SparkSession, data_dir: str, factors=SENSITIVITY
         "high": F.when(last & (fac > 1), F.greatest(F.col("high"), new_close)).otherwise(F.col("high")),
     })
     scored = feats.features_trend(grid.drop("_rk"), keys=("ticker", "factor"))
-    return (scored.groupBy("ticker", "factor")
-            .agg(F.max_by(F.struct("ts", "close", "score"), "ts").alias("l"))
-            .select("ticker", F.col("l.ts").alias("ts"), "factor", F.col("l.close").alias("close"),
-                    F.col("l.score").alias("score")))
+    latest = grid.filter(last).select("ticker", "factor", "ts", "close")
+    return latest.join(scored.select("ticker", "factor", "ts", "score"), ["ticker", "factor", "ts"], "left").select("ticker", "ts", "factor", "close", "score")
