@@ -3,9 +3,8 @@
 Per-column statistics are computed in one wide aggregation (Spark's partial
 and final aggregation), then turned into one row per column with ``stack``.
 Per-class statistics first unpivot the measures to (column, value) rows so a
-single grouped aggregation covers every column.  Pairwise statistics are
-aggregate expressions per column pair -- bounded by the column count, never
-by pairing rows.
+single grouped aggregation covers every column.  Pairwise statistics add up
+matrices of the column count, never pairs of rows.
 
 Quartiles are exact (linear interpolation between order statistics, as
 pandas and DuckDB do) and computed by ``quantiles`` without holding a group's
@@ -20,6 +19,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -183,42 +184,59 @@ def iqr_clip(df: DataFrame, measures: Sequence[str], k: float = 1.5, exact: bool
     return j.withColumns(out).select(*df.columns)
 
 
+def pair_sums(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """One row of ``sums`` per key: for every ordered pair of columns, over the rows that have both, how many
+    there are, the first column's sum and sum of squares, and the sum of products, each column less its mean.
+
+    Tasks add up masked matrix products and merge in two steps, so no step makes more rows than it reads.
+    """
+    k, keys = len(columns), list(keys)
+    means = [m or 0.0 for m in df.agg(*[F.avg(c) for c in columns]).first()]
+    fields = [df.schema[key] for key in keys]
+    schema = T.StructType([*fields, T.StructField("part", T.IntegerType()), T.StructField("sums", T.ArrayType(T.DoubleType()))])
+
+    def add(batches):
+        totals = {}
+        for batch in batches:
+            values = batch[list(columns)].to_numpy(float) - means
+            groups = batch.groupby(keys, dropna=False).indices if keys else {(): np.arange(len(batch))}
+            for key, rows in groups.items():
+                known = ~np.isnan(values[rows])
+                v, known = np.where(known, values[rows], 0.0), known.astype(float)
+                sums = np.stack([known.T @ known, v.T @ known, (v * v).T @ known, v.T @ v]).ravel()
+                key = key if isinstance(key, tuple) else (key,)
+                totals[key] = totals.get(key, 0) + sums
+        part = TaskContext.get().partitionId() % 64
+        yield pd.DataFrame([(*key, part, sums) for key, sums in totals.items()], columns=schema.names)
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        return parts.head(1).assign(part=0, sums=[np.sum(parts["sums"].tolist(), axis=0)])
+
+    sums = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in columns]).mapInPandas(add, schema)
+    return sums.groupBy(*keys, "part").applyInPandas(merge, schema).groupBy(*keys).applyInPandas(merge, schema).drop("part")
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), min_rows: int = 2) -> DataFrame:
     """Pearson correlation of every ordered pair on pairwise-complete rows (per key group if given).
 
     NULL where fewer than ``min_rows`` rows have both values or either is
-    constant on them.  Each row emits one (pair, a, b) entry per column pair
-    with both values present -- a fixed number set by the column count -- and
-    one grouped aggregation with a map-side partial step reduces them.
+    constant on them.  NaN counts as missing.
     """
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    first = F.array(*[F.lit(i) for i, _ in pairs])
-    second = F.array(*[F.lit(j) for _, j in pairs])
-    values = F.array(*[F.col(c).cast("double") for c in columns])
-    p = F.col("_p")
-    long = (df.select(*keys, values.alias("_v"))
-            .withColumn("_p", F.explode(F.sequence(F.lit(1), F.lit(len(pairs)))))
-            .select(*keys, (F.element_at(first, p)).alias("i"), (F.element_at(second, p)).alias("j"),
-                    F.element_at("_v", F.element_at(first, p) + 1).alias("a"),
-                    F.element_at("_v", F.element_at(second, p) + 1).alias("b"))
-            .filter(F.col("a").isNotNull() & F.col("b").isNotNull()))
-    agg = long.groupBy(*keys, "i", "j").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_samp("a", "b").alias("c"),
-        F.stddev_samp("a").alias("sa"), F.stddev_samp("b").alias("sb"))
-    corr = F.when((F.col("n") >= min_rows) & (F.col("sa") * F.col("sb") > 0),
-                  F.try_divide(F.col("c"), F.col("sa") * F.col("sb")))
-    names = F.array(*[F.lit(c) for c in columns])
-    one = agg.select(*keys, "i", "j", corr.alias("corr"))
-    both = one.unionByName(one.filter(F.col("i") != F.col("j")).select(
-        *keys, F.col("j").alias("i"), F.col("i").alias("j"), "corr"))
-    out = both.select(*keys, F.element_at(names, F.col("i") + 1).alias("col_a"),
-                      F.element_at(names, F.col("j") + 1).alias("col_b"), "corr")
+    k, keys = len(columns), list(keys)
+    pairs = F.explode(F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.lit(i * k + j).alias("ab"), F.lit(j * k + i).alias("ba"))
+                                for i, a in enumerate(columns) for j, b in enumerate(columns)])).alias("p")
+    at = lambda kind, pair: F.get("sums", F.col(f"p.{pair}") + kind * k * k)
+    n = F.when(at(0, "ab") >= min_rows, at(0, "ab"))
+    # what is left of a constant column's squares is rounding
+    spread = [F.when(squares - total * total / n > 1e-12 * squares, squares - total * total / n)
+              for total, squares in ((at(1, pair), at(2, pair)) for pair in ("ab", "ba"))]
+    corr = (at(3, "ab") - at(1, "ab") * at(1, "ba") / n) / F.sqrt(spread[0] * spread[1])
+    found = pair_sums(df, columns, keys).select(*keys, "sums", pairs).select(*keys, "p.col_a", "p.col_b", corr.alias("corr"))
     if keys:
-        return out
-    # Pairs where no row has both values still get a row, with NULL.
-    spark = df.sparkSession
-    grid = spark.createDataFrame([(a, b) for a in columns for b in columns], "col_a string, col_b string")
-    return F.broadcast(grid).join(out, ["col_a", "col_b"], "left")
+        return found
+    # an empty table still has its pairs, with NULL
+    grid = df.sparkSession.createDataFrame([(a, b) for a in columns for b in columns], "col_a string, col_b string")
+    return F.broadcast(grid).join(found, ["col_a", "col_b"], "left")
 
 
 def prune_correlated(corr: DataFrame, columns: Sequence[str], threshold: float = 0.9, keys: Sequence[str] = ()) -> DataFrame:
