@@ -1,38 +1,74 @@
 """Feature sets: ordered recipes of indicators over bar series.
 
-``add_features`` applies a list of ``DataFrame -> DataFrame`` steps; later
-steps may read earlier ones' columns, and a step whose output names already
-exist is skipped.  The named sets reproduce the research feature tables the
-mining and model jobs consume.  Window steps are grouped before the one
+``add_features`` runs a caller's own recipe, in which later steps read the columns
+of earlier ones.  The named sets reproduce the research feature tables the mining
+and model jobs consume.  Window steps are grouped before the one
 recurrence pass so the whole set plans as one shuffle by ticker.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwise.functions.series import KEYS, ORDER, mean_rose_expr, series_window
 from tickwise.operators import indicators as ind
 from tickwise.operators.recursive import Recurrence, recurrences, rsi_flags
 
-Step = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class Step:
+    """One column of a recipe: its place in the order of steps, its name, the columns it reads and how to make it.
+
+    ``make`` takes the window over a row and all rows before it in its series.
+    """
+
+    exec_id: int
+    name: str
+    reads: tuple[str, ...]
+    make: Callable[[WindowSpec], Column]
+
+
+def mean_step(exec_id: int, field: str, period: int) -> Step:
+    """``ema_<period>_<field>``: the plain mean of the last ``period`` rows."""
+    return Step(exec_id, f"ema_{period}_{field}", (field,), lambda w: ind.roll(F.avg, field, period, w))
+
+
+def pct_change_step(exec_id: int, field: str) -> Step:
+    """``pctChange_<field>``: percent change from the previous row."""
+    return Step(exec_id, f"pctChange_{field}", (field,), lambda w: ind.pct_change_expr(field, w))
+
+
+def is_up_step(exec_id: int, field: str) -> Step:
+    """``isUp_<field>``: whether the column rose from the previous row."""
+    return Step(exec_id, f"isUp_{field}", (field,), lambda w: ind.is_up_expr(field, w))
+
 
 MEAN_PERIODS = (2, 3, 5, 10, 20, 50, 100)
 PRICE_FIELDS = ("close", "high", "low")
 
 
-def add_features(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Apply the steps in order; each may read the columns added before it."""
-    for step in steps:
-        before = set(df.columns)
-        out = step(df)
-        added = [c for c in out.columns if c not in before]
-        df = out if added or out is not df else df
-    return df
+def add_features(df: DataFrame, steps: Iterable[Step], keys=KEYS, order=ORDER) -> DataFrame:
+    """Add the steps' columns by ascending ``exec_id``, whatever their place in the list.
+
+    A step whose column exists leaves the table as it is; one that reads a column which neither the table nor
+    an earlier step has raises a ``ValueError`` that names it.  Steps that don't read each other run in one pass.
+    """
+    w, known, layer = series_window(keys, order), set(df.columns), {}
+    for step in sorted(steps, key=lambda s: (s.exec_id, s.name)):
+        if step.name in known:
+            continue
+        if missing := [c for c in step.reads if c not in known]:
+            raise ValueError(f"step {step.exec_id} ({step.name}) reads the missing column {missing[0]!r}")
+        if not layer.keys().isdisjoint(step.reads):
+            df, layer = df.withColumns(layer), {}
+        layer[step.name] = step.make(w)
+        known.add(step.name)
+    return df.withColumns(layer)
 
 
 # Flags of the wide feature table, in recipe order: 22 up-flags then 14 RSI flags.

@@ -173,3 +173,10 @@ def features_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs for sequence forecasting."""
     return feats.features_sequence(bars(spark, data_dir)).select(*KEY, *feats.SEQUENCE_FEATURES)
+
+
+def add_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recipe with a step of its own: each bar's price range, how it moved, and the three-bar mean of close."""
+    recipe = [feats.is_up_step(40, "range"), feats.mean_step(10, "close", 3), feats.pct_change_step(30, "range"),
+              feats.Step(20, "range", ("high", "low"), lambda w: F.col("high") - F.col("low")), feats.mean_step(50, "close", 3)]
+    return feats.add_features(bars(spark, data_dir), recipe).select(*KEY, "ema_3_close", "range", "pctChange_range", "isUp_range")
