@@ -3,10 +3,12 @@ lexicon sentiment and daily sentiment summaries."""
 
 from __future__ import annotations
 
-import math
+import html
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise.operators.stats import quantiles, unpivot
 from tickwise.sources.news import normalize_stock
@@ -76,6 +78,27 @@ def news_sentiment(news: DataFrame, lexicon: DataFrame, alpha: float = 15.0) ->
                       squash(F.col("_summary")).alias("sentiment_summary"))
 
 
+@F.pandas_udf(T.StringType())
+def _unescaped(texts: pd.Series) -> pd.Series:
+    return texts.map(html.unescape, na_action="ignore")
+
+
+def learn_lexicon(items: DataFrame, move: str = "move") -> DataFrame:
+    """``word, n_items, mean_move, up_share, score``: how prices moved after the items that hold a word.
+
+    Words are runs of letters in title and summary, in lower case and after HTML entities are resolved; each
+    counts once per item.  ``score`` is the word's share of rises less that of all items, so the table serves
+    ``news_sentiment`` as a lexicon.  Items without a move are left out.
+    """
+    items = items.filter(F.col(move).isNotNull())
+    up = (F.col(move) > 0).cast("double")
+    usual = items.agg(F.avg(up)).first()[0]
+    words = F.array_distinct(F.transform(F.regexp_extract_all(_unescaped(F.concat_ws(" ", "title", "summary")), F.lit(r"(\p{L}+)")), F.lower))
+    return (items.select(move, F.explode(words).alias("word")).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("n_items"), F.avg(move).alias("mean_move"), F.avg(up).alias("up_share"))
+            .withColumn("score", F.col("up_share") - F.lit(usual).cast("double")))
+
+
 def daily_summary(news: DataFrame) -> DataFrame:
     """Per (stock, session day): item count and mean and median of both sentiments, NULL scores skipped.
 

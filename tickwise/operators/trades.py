@@ -83,7 +83,7 @@ def _signed(a: float, b: float, side: str) -> float:
 
 def trade_ledger(df: DataFrame, score: str = "score", price: str = "close", long_at: float = 2, short_at: float = 5,
                  close_long_at: float | None = None, close_short_at: float | None = None, stop: float | None = 10.0,
-                 target: float | None = 7.0, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
+                 target: float | None = 7.0, keys: Sequence[str] = KEYS, order: str = ORDER, keep_open: bool = False) -> DataFrame:
     """One position at a time per series, one row per closed trade.
 
     Flat: open long where score <= ``long_at``, short where score >=
@@ -95,7 +95,7 @@ def trade_ledger(df: DataFrame, score: str = "score", price: str = "close", long
     holds closes the trade at that price and the next row may open again.
     Moves and profit are signed percent returns from the entry.  Pass ``None``
     to switch a stop, target or signal exit off.  A trade still open at the
-    end books nothing.
+    end books nothing; with ``keep_open`` it has a row without an exit.
     """
     cl = short_at if close_long_at is None else close_long_at
     cs = long_at if close_short_at is None else close_short_at
@@ -128,6 +128,8 @@ def trade_ledger(df: DataFrame, score: str = "score", price: str = "close", long
             if reason:
                 out.append((entry_ts, ts[i], side, entry, p, reason, move))
                 side = None
+        if keep_open and side:
+            out.append((entry_ts, None, side, entry, None, None, None))
         res = pd.DataFrame(out, columns=[f.name for f in LEDGER_SCHEMA.fields])
         for k in keys:
             res.insert(0, k, pdf[k].iloc[0] if len(pdf) else None)

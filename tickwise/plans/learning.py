@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import datasets as ds
-from tickwise.operators import estimators
+from tickwise.operators import curve_trading, estimators
 from tickwise.operators import features as feats
 from tickwise.operators import forecast as fc
 from tickwise.operators import indicators as ind
-from tickwise.operators import learners
+from tickwise.operators import kernels, learners
 from tickwise.operators import models as ml
+from tickwise.operators import regression_tree as tree
 from tickwise.operators import stats
 from tickwise.operators import trades as tr
 from tickwise.operators import walk_forward as wf
@@ -77,6 +78,16 @@ def neighbour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.neighbour_grid(_rows(spark, data_dir), MEASURES)
 
 
+def kernel_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-vector classifiers with polynomial, radial and sigmoid kernels, tuned by cross-validation, on the held-out setups."""
+    return kernels.kernel_classify(_rows(spark, data_dir), MEASURES)
+
+
+def regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures and thresholds that best split the setups by their share of successes, as a tree of depth two."""
+    return tree.regression_tree(_rows(spark, data_dir), MEASURES, "label", 2)
+
+
 def mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense network with sigmoid hidden layers."""
     return _classify(spark, data_dir, "mlp_classifier")
@@ -262,3 +273,8 @@ def regression_metrics(spark: SparkSession, data_dir: str, delta: float = 1.0) -
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, weekly and yearly fit of close per ticker: next weekday's value and expected return."""
     return fc.seasonal_forecast(bars(spark, data_dir), "close")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar the change to the next session that a curve through the closes so far expects, and the result of trading on it."""
+    return curve_trading.curve_backtest(bars(spark, data_dir).filter("close > 0"))

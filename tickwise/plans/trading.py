@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.series import series_window
 from tickwise.operators import features as feats
 from tickwise.operators import indicators as ind
-from tickwise.operators import stats
+from tickwise.operators import portfolio, stats
 from tickwise.operators import trades as tr
 from tickwise.operators.recursive import Recurrence, recurrences
 from tickwise.sources.bars import bars
@@ -47,9 +47,9 @@ def score_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.score_direction(rows, tr.best_worst_score(_buckets(spark, data_dir))).select(*KEY, "score", "direction")
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ledger(spark: SparkSession, data_dir: str, keep_open: bool = False) -> DataFrame:
     rows = _scored(spark, data_dir).withColumn("score", F.col(SCORE))
-    return tr.trade_ledger(rows, "score", "close", long_at=2, short_at=5, stop=10.0, target=7.0)
+    return tr.trade_ledger(rows, "score", "close", long_at=2, short_at=5, stop=10.0, target=7.0, keep_open=keep_open)
 
 
 def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,11 @@ def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ledger(spark, data_dir)
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily value and drawdown of the ledger's positions on all tickers, held as one equal-weight portfolio."""
+    return portfolio.portfolio_value(portfolio.held_returns(bars(spark, data_dir), _ledger(spark, data_dir, keep_open=True)))
+
+
 def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker totals of the ledger."""
     return tr.ledger_summary(_ledger(spark, data_dir))
