@@ -60,6 +60,22 @@ def test_upsert_replaces_changed_rows_and_keeps_others(spark, tmp_path):
     assert sorted(map(tuple, store.upsert_rows(spark, make((2, 5), (3, 3)), table, ["k"]).collect())) == [(1, 1), (2, 5), (3, 3)]
 
 
+def test_updates_write_only_changed_keys(spark, tmp_path, monkeypatch):
+    table, have = f"{tmp_path}/t", {}
+    monkeypatch.setattr(store, "MAX_PARTS", 3)
+    updates = [{1: (1, 1), 2: (2,), None: (0,)}, {2: (2,), 1: (1, 1)}, {1: (1,), 2: (2,), 3: (None,)}, {None: (4,)}, {3: (7,)}, {3: (None, 7)}]
+    written = []
+    for update in updates:
+        have |= update
+        rows = spark.createDataFrame([(k, v) for k, vs in update.items() for v in vs], "k int, v int")
+        before = store.stored_parts(spark, table)
+        got = store.upsert_rows(spark, rows, table, ["k"])
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(((k, v) for k, vs in have.items() for v in vs), key=str)
+        new = [p for p in store.stored_parts(spark, table) if p not in before]
+        written.append(spark.read.parquet(*new).count() if new else 0)
+    assert written[:4] == [4, 0, 2, 1] and len(store.stored_parts(spark, table)) <= 3
+
+
 def test_report_returns_this_runs_rows_after_the_range_grew(spark, odd_dir, tmp_path):
     raw = spark.read.parquet(f"{odd_dir}/bar_lines.parquet")
     for step, part in enumerate((raw.where("ts < '2015-01-01'"), raw)):

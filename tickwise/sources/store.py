@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +30,7 @@ STORE_SCHEMA = T.StructType([
 ])
 LOG_SCHEMA = "seq bigint, part string, base boolean"
 MAX_PARTS = 8
-"""Parts of the bar store that a read may have to merge before an update folds them into one."""
+"""Parts that a read may have to merge before an update folds them into one."""
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -129,9 +130,29 @@ def upsert_bars(spark: SparkSession, data_dir: str, name: str = "bar_store") ->
 # ------------------------------------------------------------- feature table
 
 
+def read_rows(spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The stored table: for each combination of ``keys``, its rows in the latest part that has any."""
+    parts = [spark.read.schema(schema).parquet(p).withColumn("_part", F.lit(i)) for i, p in enumerate(stored_parts(spark, table))]
+    if len(parts) < 2:
+        return (parts[0] if parts else spark.createDataFrame([], schema).withColumn("_part", F.lit(0))).drop("_part")
+    latest = F.max("_part").over(Window.partitionBy(*keys))
+    return reduce(DataFrame.unionByName, parts).withColumn("_latest", latest).filter("_part = _latest").drop("_part", "_latest")
+
+
 def upsert_rows(spark: SparkSession, rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-    """Store ``rows``, replacing stored rows with the same ``keys``; other stored rows stay.  Returns the table."""
-    if parts := stored_parts(spark, table):
-        stored = spark.read.schema(rows.schema).parquet(*parts)
-        rows = rows.unionByName(stored.join(rows.select(*keys).distinct(), list(keys), "left_anti"))
-    return replace_table(spark, rows, table)
+    """Store ``rows``, replacing stored rows with the same ``keys``; other stored rows stay.  Returns the table.
+
+    Only rows of keys that are new or changed are written.
+    """
+    schema, part = rows.schema, new_part(table)
+    if not stored_parts(spark, table):
+        return replace_table(spark, rows, table)
+    stored = read_rows(spark, table, keys, schema)
+    both = rows.withColumn("_n", F.lit(1)).unionByName(stored.withColumn("_n", F.lit(-1)))
+    differ = both.groupBy(*schema.names).agg(F.sum("_n").alias("_n")).filter("_n != 0").select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    rows.join(differ, same, "left_semi").write.parquet(part)
+    if not spark.read.schema(schema).parquet(part).isEmpty():
+        commit_part(spark, table, part, base=False)
+    stored = read_rows(spark, table, keys, schema)
+    return replace_table(spark, stored, table) if len(stored_parts(spark, table)) > MAX_PARTS else stored
