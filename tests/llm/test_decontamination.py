@@ -92,3 +92,18 @@ def test_shuffled_anchors_and_empty_tables(tables, monkeypatch):
     assert sorted(map(str, dc.benchmark_matches(docs_df, items_df).collect())) == want
     assert dc.benchmark_matches(docs_df.limit(0), items_df).count() == 0
     assert dc.drop_contaminated(docs_df, items_df.limit(0)).count() == docs_df.count()
+
+
+def test_long_text_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(dc, "BROADCAST_SHINGLES", 0)
+    monkeypatch.setattr(dc, "BROADCAST_IDS", 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rng = random.Random(2)
+        words = [f"w{rng.randrange(30_000)}" for _ in range(100_000)]
+        items = [(i, " ".join(words[at:at + 40])) for i, at in enumerate((0, 50_000, 99_960))] + [(9, "not in the text at all")]
+        got = dc.benchmark_matches(spark.createDataFrame([(1, " ".join(words), None)], DOCS), spark.createDataFrame(items, "item_id long, text string"))
+        assert sorted((r.item_id, r.start_word, r.similarity) for r in got.collect()) == [(0, 0, 1.0), (1, 50_000, 1.0), (2, 99_960, 1.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -89,17 +89,26 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     if anchors.count() <= BROADCAST_SHINGLES:
         anchors = F.broadcast(anchors)
 
-    spread = docs.select(F.col(id_col).alias("doc_id"), _words(F.col(text_col)).alias("words")).select(
-        "doc_id", "words", F.posexplode_outer("words").alias("at", "word")).where(
-        (at == 0) | (at <= F.size("words") - words))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), _words(F.col(text_col)).alias("words"))
+    lasts = F.greatest(F.size("words") - words, F.lit(0))
+    hashes = F.transform(F.sequence(F.lit(0), lasts), lambda i: _hash_at(F.col("words"), i, words))
+    own = texts.where("size(words) > 0").select("doc_id", "text_hash", hashes.alias("hashes")).select("doc_id", "text_hash", F.explode(
+        F.transform("hashes", lambda h, i: F.struct(i.alias("at"), h.alias("anchor"), F.get("hashes", i - 1).alias("own_before")))).alias("h"))
     start = at - F.col("offset")  # before the text where an item's beginning is missing
-    windows = (
-        spread.select("doc_id", "words", "at", _hash_at(F.col("words"), at, words).alias("anchor")).join(anchors, "anchor")
+    # only positions and hashes meet the items, so that a long text isn't copied for each of its words
+    places = cut_lineage(
+        own.select("doc_id", "text_hash", "h.*").join(anchors, "anchor")
         # the shingle before continues the same window, which it has already laid
-        .where(F.col("before").isNull() | (at == 0) | (F.col("before") != _hash_at(F.col("words"), at - 1, words)))
-        .select("doc_id", F.greatest(start, F.lit(0)).alias("start_word"), F.slice(
-            "words", F.greatest(start, F.lit(0)) + 1, F.col("length") + F.least(start, F.lit(0))).alias("words")).distinct()
-        .select("doc_id", "start_word", F.size("words").alias("n_words"), _shingles(F.col("words"), words).alias("shingles")))
+        .where(F.col("before").isNull() | (at == 0) | (F.col("before") != F.col("own_before")))
+        .select("doc_id", "text_hash", F.greatest(start, F.lit(0)).alias("start_word"),
+                (F.col("length") + F.least(start, F.lit(0))).alias("length")).distinct())
+    found = places.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
+    if places.count() <= BROADCAST_IDS:
+        found = F.broadcast(found)
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
+    texts = texts.join(found, same, "left_semi").withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
+    windows = (places.join(texts, same).select("doc_id", "start_word", F.slice("words", F.col("start_word") + 1, F.col("length")).alias("words"))
+               .select("doc_id", "start_word", F.size("words").alias("n_words"), _shingles(F.col("words"), words).alias("shingles")).distinct())
 
     flips = [sum(1 << b for b in c) for i in range(radius // BLOCKS + 1) for c in combinations(range(WIDTH), i)]
     index = (items.select("item_id", F.col("shingles").alias("item_shingles"), _simhash("shingles").alias("item_print"))
