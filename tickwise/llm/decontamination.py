@@ -28,6 +28,9 @@ BROADCAST_SHINGLES = 2_000_000
 BROADCAST_IDS = 1_000_000
 """Ids of found documents up to this many (about 30 MB) are broadcast; more are joined by a shuffle."""
 
+PART = 64
+"""Places of a text that are hashed together; a row carries no more words than these need."""
+
 
 def _words(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
@@ -90,14 +93,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
         anchors = F.broadcast(anchors)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), _words(F.col(text_col)).alias("words"))
-    lasts = F.greatest(F.size("words") - words, F.lit(0))
-    hashes = F.transform(F.sequence(F.lit(0), lasts), lambda i: _hash_at(F.col("words"), i, words))
-    own = texts.where("size(words) > 0").select("doc_id", "text_hash", hashes.alias("hashes")).select("doc_id", "text_hash", F.explode(
-        F.transform("hashes", lambda h, i: F.struct(i.alias("at"), h.alias("anchor"), F.get("hashes", i - 1).alias("own_before")))).alias("h"))
+    # each part of a text holds the word before its first place, if any, and the end of its last shingle
+    last = F.greatest(F.size("words") - words, F.lit(0))
+    parts = F.transform(F.sequence(F.lit(0), last, F.lit(PART)), lambda first: F.struct(
+        first.alias("first"), F.least(last - first, F.lit(PART - 1)).alias("more"), F.least(first, F.lit(1)).alias("ahead"),
+        F.slice("words", F.greatest(first, F.lit(1)), PART + words).alias("part")))
+    split = texts.where("size(words) > 0").select("doc_id", "text_hash", F.explode(parts).alias("p")).select("doc_id", "text_hash", "p.*")
+    place = F.col("place") + F.col("ahead")
+    own = split.select("*", F.explode(F.sequence(F.lit(0), "more")).alias("place")).select(
+        "doc_id", "text_hash", (F.col("first") + F.col("place")).alias("at"), _hash_at(F.col("part"), place, words).alias("anchor"),
+        F.when(place > 0, _hash_at(F.col("part"), place - 1, words)).alias("own_before"))
     start = at - F.col("offset")  # before the text where an item's beginning is missing
     # only positions and hashes meet the items, so that a long text isn't copied for each of its words
     places = cut_lineage(
-        own.select("doc_id", "text_hash", "h.*").join(anchors, "anchor")
+        own.join(anchors, "anchor")
         # the shingle before continues the same window, which it has already laid
         .where(F.col("before").isNull() | (at == 0) | (F.col("before") != F.col("own_before")))
         .select("doc_id", "text_hash", F.greatest(start, F.lit(0)).alias("start_word"),
