@@ -98,9 +98,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     parts = F.transform(F.sequence(F.lit(0), last, F.lit(PART)), lambda first: F.struct(
         first.alias("first"), F.least(last - first, F.lit(PART - 1)).alias("more"), F.least(first, F.lit(1)).alias("ahead"),
         F.slice("words", F.greatest(first, F.lit(1)), PART + words).alias("part")))
-    split = texts.where("size(words) > 0").select("doc_id", "text_hash", F.explode(parts).alias("p")).select("doc_id", "text_hash", "p.*")
+    # the outer forms keep Spark from evaluating the texts' words a second time in a filter of its own
+    split = texts.select("doc_id", "text_hash", F.explode_outer(parts).alias("p")).select("doc_id", "text_hash", "p.*").where("size(part) > 0")
     place = F.col("place") + F.col("ahead")
-    own = split.select("*", F.explode(F.sequence(F.lit(0), "more")).alias("place")).select(
+    own = split.select("*", F.explode_outer(F.sequence(F.lit(0), "more")).alias("place")).select(
         "doc_id", "text_hash", (F.col("first") + F.col("place")).alias("at"), _hash_at(F.col("part"), place, words).alias("anchor"),
         F.when(place > 0, _hash_at(F.col("part"), place - 1, words)).alias("own_before"))
     start = at - F.col("offset")  # before the text where an item's beginning is missing
