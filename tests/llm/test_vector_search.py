@@ -35,6 +35,17 @@ def test_equals_plain_scan(spark):
         assert len(got) == len(set(got)) and set(got) == plain(rows, k)
 
 
+def test_queries_are_not_broadcast(spark):
+    df = spark.createDataFrame(rows_of(), SCHEMA)
+    plan = vs.top_k(df, df.where("vec_id % 50 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_numbers_too_large_for_16_bits(spark):
+    df = spark.createDataFrame([(0, [1.0, 2.0], None), (1, [128.0, -3.0], None), (2, [-128.0, 5000.0], None)], SCHEMA)
+    assert [tuple(r) for r in vs.top_k(df, df.where("vec_id = 0")).orderBy("rank").collect()] == [(0, 1, 2, 65536 * (10000 - 128)), (0, 2, 1, 65536 * 122)]
+
+
 def test_few_vectors_are_read(monkeypatch):
     rng = np.random.default_rng(0)
     exact = np.floor(256 * rng.normal(size=(4000, 8)))

@@ -21,6 +21,15 @@ def _usable(vector: str) -> Column:
     return F.col(vector).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
 
 
+def _narrow(exact: np.ndarray) -> bytes:
+    """Whole numbers in 16 bits each if all of them fit, else in 64."""
+    return exact.astype(np.int16 if np.abs(exact).max(initial=0) < 1 << 15 else np.int64).tobytes()
+
+
+def _wide(data: bytes, rows: int, dim: int) -> np.ndarray:
+    return np.frombuffer(data, np.int16 if len(data) == 2 * rows * dim else np.int64).reshape(rows, dim).astype(np.int64)
+
+
 def _packed(vectors: DataFrame, rows: int) -> DataFrame:
     """Blocks of up to ``rows`` vectors of one length; components become ``floor(256 * x)``."""
     def pack(batches):
@@ -35,7 +44,7 @@ def _packed(vectors: DataFrame, rows: int) -> DataFrame:
                     step = np.maximum((exact.max(0) - low) / CELLS, 1e-9)
                     cells = np.minimum((exact - low) / step, CELLS - 1).astype(np.uint8)
                     ids = np.array([b["vec_id"][j] for j in part], np.int64)
-                    yield {"dim": [dim], "ids": [ids.tobytes()], "exact": [exact.astype(np.int64).tobytes()], "cells": [cells.tobytes()],
+                    yield {"dim": [dim], "ids": [ids.tobytes()], "exact": [_narrow(exact)], "cells": [cells.tobytes()],
                            "low": [low.tobytes()], "step": [step.tobytes()]}
 
     return map_stream(vectors, pack, _BLOCK)
@@ -77,8 +86,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int =
             for n in range(len(b["dim"])):
                 dim = b["dim"][n]
                 ids, q_ids = (np.frombuffer(b[c][n], np.int64) for c in ("ids", "q_ids"))
-                exact = np.frombuffer(b["exact"][n], np.int64).reshape(len(ids), dim)
-                asked = np.frombuffer(b["q_exact"][n], np.int64).reshape(len(q_ids), dim)
+                exact, asked = _wide(b["exact"][n], len(ids), dim), _wide(b["q_exact"][n], len(q_ids), dim)
                 low, step = (np.frombuffer(b[c][n]) for c in ("low", "step"))
                 cells = np.frombuffer(b["cells"][n], np.uint8).reshape(len(ids), dim)
                 guesses = (asked * step) @ cells.T.astype(np.float64) + (asked @ (low + step / 2))[:, None]
@@ -91,7 +99,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int =
                         out["score"].append(score)
                 yield out
 
-    found = map_stream(data.join(ask, ["dim", "slot"]).drop("slot"), search, "query_id bigint, vec_id bigint, score bigint")
+    # the queries' copies for all slots can outgrow the driver, so they are sorted and merged rather than broadcast
+    data, ask = (side.repartition(slots, "dim", "slot") for side in (data, ask))
+    found = map_stream(data.join(ask.hint("merge"), ["dim", "slot"]).drop("slot"), search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
