@@ -65,6 +65,15 @@ def test_report_and_empty_table(spark, tmp_path):
     assert alignment.align(docs.limit(0), A, B).count() == 0
 
 
+def test_each_block_has_its_own_file(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(alignment, "BLOCK_CHARS", 10)
+    docs = spark.createDataFrame([(i, "one river stone") for i in range(12)], "doc_id long, text string").coalesce(1)
+    docs.write.parquet(f"{tmp_path}/docs")
+    alignment.write_blocks(spark.read.parquet(f"{tmp_path}/docs"), A, B, f"{tmp_path}/blocks")
+    per_file = spark.read.parquet(f"{tmp_path}/blocks").groupBy("_metadata.file_path").count().collect()
+    assert [r["count"] for r in per_file] == [1] * len(per_file) and per_file
+
+
 def test_documents_without_any_token(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (2, "▁")], "doc_id long, text string")
     assert sorted(map(tuple, alignment.align(docs, A, B).collect())) == [(i, 0, 0, 0, 0, 0, 0, "") for i in (1, 1, 2)]

@@ -145,7 +145,8 @@ def write_blocks(docs: DataFrame, byte_vocabulary: str, piece_model: str, folder
             yield _block(out, windows)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    map_stream(rows, blocks, _BLOCK).withColumn("block", F.monotonically_increasing_id()).write.parquet(folder)
+    # Parquet is buffered by the file when written and by thousands of rows when read; a block is large for a row, so it has its own file
+    map_stream(rows, blocks, _BLOCK).withColumn("block", F.monotonically_increasing_id()).write.option("maxRecordsPerFile", 1).parquet(folder)
 
 
 def _block(out: list[tuple], windows: _Windows) -> dict[str, list]:
