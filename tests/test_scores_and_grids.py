@@ -38,6 +38,15 @@ def test_strategy_grid_equals_a_plain_loop(spark):
     assert len(got) == 9
 
 
+def test_words_of_stored_news_are_not_broadcast(spark, tmp_path):
+    rows = [(1, "A", None, "gain", "a loss"), (2, "B", None, None, "")]
+    spark.createDataFrame(rows, "article_id long, stock string, published_at timestamp, title string, summary string").write.parquet(f"{tmp_path}/news")
+    scored = nw.news_sentiment(spark.read.parquet(f"{tmp_path}/news"), nw.lexicon_frame(spark))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Inner, BuildRight") == 2 and "BuildLeft" not in plan
+    assert {r.article_id: (r.title_sum, r.summary_sum) for r in scored.collect()} == {1: (0.5, -0.6), 2: (0.0, 0.0)}
+
+
 def test_lexicon_scores_equal_a_plain_sum(spark):
     lexicon = {"gain": 2.0, "loss": -3.0, "don't": -1.0, "été": 0.5}
     # headlines made up for the test

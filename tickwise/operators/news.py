@@ -22,6 +22,9 @@ DEFAULT_LEXICON = (
     ("lawsuit", -0.6), ("weak", -0.5), ("cut", -0.4), ("low", -0.2), ("regulator", -0.2), ("cost", -0.2),
 )
 
+BROADCAST_WORDS = 200_000
+"""Lexicons of up to this many words (about 20 MB) are broadcast; larger ones are joined by a shuffle."""
+
 
 def check_day(ts: str | Column, cutoff_hour: int = 20) -> Column:
     """The session an item counts toward: its weekday if before ``cutoff_hour``, else the next weekday.
@@ -59,8 +62,9 @@ def news_sentiment(news: DataFrame, lexicon: DataFrame, alpha: float = 15.0) ->
     """Title and summary scores: the summed word scores s of the whole text, squashed to
     ``s / sqrt(s * s + alpha)``.  Texts without lexicon words score 0.
 
-    Spark chooses the join with the lexicon by its size.
+    The texts' words are never broadcast: they are far more than the size of ``news`` lets Spark expect.
     """
+    lexicon = lexicon.hint("broadcast" if lexicon.count() <= BROADCAST_WORDS else "merge")
     parts = []
     for field in ("title", "summary"):
         toks = news.select("article_id", F.explode(F.split(F.lower(F.coalesce(F.col(field), F.lit(""))),
