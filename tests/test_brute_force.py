@@ -112,6 +112,16 @@ def test_one_pass_signals_equal_stepwise_signals(spark, small_dir, wide):
     assert sorted(tuple(r) for r in one_pass.collect()) == want
 
 
+def test_training_rows_are_not_copied_for_each_fold(spark):
+    from tickwise.operators import rules
+
+    rows = spark.createDataFrame([], "ticker string, ts date, f int, up int")
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (
+        rules.fold_rule_counts(rows, ["f"], "up"), rules.selected_fold_signals(rows, ["f"], "up"))]
+    assert all(plan.count("Exchange") == 1 and "Join" not in plan and "Aggregate" not in plan for plan in plans)
+    assert "Generate" not in plans[0]
+
+
 def _ledger(g: pd.DataFrame):
     side, entry, ets, out = None, None, None, []
     for ts, p, s in zip(g["ts"], g["close"], g["score"]):
