@@ -14,7 +14,7 @@ from tickwise.operators import features as feats
 from tickwise.operators import indicators as ind
 from tickwise.operators import rules
 from tickwise.operators import stats
-from tickwise.session import cut_lineage
+from tickwise.session import cut_lineage, new_table_path
 from tickwise.sources.bars import bars
 
 LABEL = "predict_isUp_close"
@@ -192,6 +192,11 @@ def single_window_exploration(spark: SparkSession, data_dir: str, last: int = 10
     short = feats.features_short(bars(spark, data_dir))
     rows = ind.shift_label(short, "isUp_close", -1)
     flags = list(feats.SHORT_FLAGS)
+    # four steps read the flags, whose recipe costs far more than their few bits on disk
+    stored = new_table_path(spark, "recipe_flags", data_dir)
+    rows.select("ticker", "ts", *flags, LABEL).write.parquet(stored)
+    # counting rules takes far longer than the few bytes suggest, so the rows are spread over all tasks again
+    rows = spark.read.parquet(stored).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "ticker")
     pruned = stats.prune_correlated(stats.correlation_matrix(rows, flags, keys=("ticker",)), flags,
                                     threshold=prune_at, keys=("ticker",))
     dropped_mask = pruned.filter(~F.col("keep")).groupBy("ticker").agg(
