@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -66,3 +67,11 @@ def test_digests(spark, path, tmp_path):
     ids = Tokenizer.from_file(path).encode("The river\nstone").ids
     sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
     assert tuple(row) == (1, len(ids), sha(",".join(map(str, ids))), sha("The river\nstone"))
+
+
+def test_token_ids_leave_the_worker_in_short_arrays(spark, path, library):
+    texts = ["The river, " * 60_000, None, "", "stone", "a new word " * 60_000] * 2
+    assert [len(p) for p in bpe._id_arrays(iter([pa.array(texts), pa.array(["ha"])]), path)] == [5, 5, 1]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(1)
+    got = {r.doc_id: r.token_ids for r in bpe.with_token_ids(docs, path).collect()}
+    assert got == {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}

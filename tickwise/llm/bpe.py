@@ -18,7 +18,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,8 +223,18 @@ def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def _id_arrays(batches: Iterator[pa.Array], path: str) -> Iterator[pa.Array]:
+    """The ids of all texts in many short arrays, so that a worker never holds the ids of a whole batch."""
+    for batch in batches:
+        for part in portions(t.as_py() or "" for t in batch):
+            ids = list(encoder(path).encode_batch(part))
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate(ids).view(np.int32))
+
+
 def with_token_ids(docs: DataFrame, path: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the ids of each text in a column ``token_ids`` (``token_ids_`` if that name is taken)."""
-    coded = F.pandas_udf(lambda texts: pd.Series(
-        [i.astype(np.int32) for i in encoder(path).encode_batch(texts.fillna("").tolist())], dtype=object), "array<int>")
-    return docs.withColumn(free_name(docs, "token_ids"), coded(F.col(text_col)))
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _id_arrays(texts, path)
+
+    return docs.withColumn(free_name(docs, "token_ids"), F.arrow_udf(encode, "array<int>")(F.col(text_col)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +44,7 @@ def _arrow_type(kind: T.DataType) -> pa.DataType:
     }[kind.simpleString()]
 
 
-def portions(texts: list[str], chars: int = 1 << 20) -> Iterator[list[str]]:
+def portions(texts: Iterable[str], chars: int = 1 << 20) -> Iterator[list[str]]:
     """Runs of texts of about ``chars`` characters, so that a step's own copies stay small."""
     part, held = [], 0
     for text in texts:
