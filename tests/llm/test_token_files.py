@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tickwise.llm import token_files as tf
 from tickwise.llm.bpe import vocabulary_path
-from tickwise.llm.token_coder import decode_block, encode_block
+from tickwise.llm.token_coder import LANES, _Model, decode_block, encode_block
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 63, 65, 5000, 300_000])
@@ -57,3 +57,8 @@ def test_report_and_empty_table(spark, tmp_path):
     assert sorted(map(tuple, tf.document_token_files(spark, str(tmp_path)).collect())) == [(2, 0, 1, crc([1])), (5, 1, len(ids), crc(ids))]
     tf.write_token_files(docs.limit(0), vocabulary_path("word_bpe_49k.json"), f"{tmp_path}/none")
     assert tf.read_token_files(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_the_coders_tables_fit_a_cache():
+    model = _Model(50_000, LANES)
+    assert sum(t.nbytes for t in (model.next1, model.next2, model.sure1, model.sure2, model.start, model.width)) < 1 << 20

@@ -19,6 +19,8 @@ _BITS = 20
 _WORD = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 _U = np.uint64
+_TRUST = np.array([0, 0, 1, 2, 1, 2, 3, 3], np.int8)
+"""The next confidence in a guess after a wrong (first four) or right one, by the confidence so far."""
 
 
 class _Model:
@@ -26,12 +28,13 @@ class _Model:
 
     def __init__(self, vocabulary: int, lanes: int):
         self.size = vocabulary
-        self.next1, self.next2 = np.zeros(vocabulary, np.int64), np.zeros(_HASH, np.int64)
-        self.sure1, self.sure2 = np.zeros(vocabulary, np.int64), np.zeros(_HASH, np.int64)
+        # small numbers, so that the tables stay in a processor's cache
+        self.next1, self.next2 = np.zeros(vocabulary, np.int32), np.zeros(_HASH, np.int32)
+        self.sure1, self.sure2 = np.zeros(vocabulary, np.int8), np.zeros(_HASH, np.int8)
         self.hits = np.tile(np.array([1, 1, 6]), (16, 1)).astype(np.int64)
         self.counts = np.zeros(vocabulary, np.int64)
         self.unread: list[np.ndarray] = []
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        self.last, self.before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
         self.step = 0
         self._recount()
 
@@ -40,9 +43,9 @@ class _Model:
             self.counts += np.bincount(ids, minlength=self.size)
         self.unread = []
         spare = (1 << _BITS) - self.size
-        self.width = 1 + self.counts * spare // max(int(self.counts.sum()), 1)
+        self.width = (1 + self.counts * spare // max(int(self.counts.sum()), 1)).astype(np.int32)
         self.width[int(np.argmax(self.width))] += (1 << _BITS) - int(self.width.sum())
-        self.start = np.cumsum(self.width) - self.width
+        self.start = np.cumsum(self.width, dtype=np.int32) - self.width
         self.table = None
 
     def predict(self) -> None:
@@ -57,7 +60,7 @@ class _Model:
     def literal(self, at: np.ndarray) -> np.ndarray:
         """Ids at positions of the order-0 range."""
         if self.table is None:
-            self.table = np.repeat(np.arange(self.size), self.width)
+            self.table = np.repeat(np.arange(self.size, dtype=np.int32), self.width)
         return self.table[at]
 
     def update(self, ids: np.ndarray, kind: np.ndarray) -> None:
@@ -65,7 +68,7 @@ class _Model:
         for at, guess, following, sure in ((self.slot, self.guess2, self.next2, self.sure2), (self.last, self.guess1, self.next1, self.sure1)):
             right, trust = guess == ids, sure[at]
             following[at] = np.where(trust == 0, ids, guess)
-            sure[at] = np.clip(trust + 2 * right - 1, 0, 3)
+            sure[at] = _TRUST[trust + 4 * right]
         self.before, self.last = self.last, ids
         self.unread.append(ids)
         self.step += 1
@@ -77,9 +80,9 @@ def encode_block(ids: np.ndarray, vocabulary: int = 1 << 16) -> bytes:
     """Code ids below ``vocabulary`` (at most 2**19); the model starts afresh."""
     lanes = int(np.clip(len(ids) // 64, 1, LANES))
     steps = -(-len(ids) // lanes)
-    grid = np.zeros(lanes * steps, np.int64)
+    grid = np.zeros(lanes * steps, np.int32)
     grid[:len(ids)] = ids
-    grid = grid.reshape(lanes, steps)
+    grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     model, low, wide = _Model(vocabulary, lanes), np.zeros(lanes, _U), np.full(lanes, 0xFFFFFFFFFFFFFFFF, _U)
     words: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -96,7 +99,7 @@ def encode_block(ids: np.ndarray, vocabulary: int = 1 << 16) -> bytes:
 
     for t in range(steps):
         model.predict()
-        now = grid[:, t]
+        now = grid[t]
         kind = np.where(now == model.guess2, 0, np.where(now == model.guess1, 1, 2))
         put(slice(None), model.chance_start[model.row + kind], model.chance[model.row + kind])
         rare = np.flatnonzero(kind == 2)
@@ -122,7 +125,7 @@ def decode_block(data: bytes) -> np.ndarray:
     code = (words[at] << _WORD) | words[at + 1]
     at += 2
     steps = -(-size // lanes)
-    grid = np.zeros((lanes, steps), np.int64)
+    grid = np.zeros((steps, lanes), np.int32)
     model, low, wide = _Model(vocabulary, lanes), np.zeros(lanes, _U), np.full(lanes, 0xFFFFFFFFFFFFFFFF, _U)
 
     def position(who) -> np.ndarray:
@@ -151,6 +154,6 @@ def decode_block(data: bytes) -> np.ndarray:
         if len(rare):
             now[rare] = model.literal(position(rare))
             take(rare, model.start[now[rare]], model.width[now[rare]])
-        grid[:, t] = now
+        grid[t] = now
         model.update(now, kind)
-    return grid.ravel()[:size].astype(np.uint32)
+    return grid.T.ravel()[:size].astype(np.uint32)
