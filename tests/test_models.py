@@ -1,6 +1,7 @@
 """Model jobs checked against plain NumPy over rows the test builds, and by their laws."""
 
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -98,3 +99,15 @@ def test_neighbour_grid_equals_a_plain_vote(spark):
                 right["distance"] += (sum(w for j, w in weight.items() if y[j]) > sum(w for j, w in weight.items() if not y[j])) == y[i]
             for weights, correct in right.items():
                 assert got[metric, weights, k] == (len(x), correct)
+
+
+def test_leaderboard_fits_its_models_side_by_side(spark, monkeypatch):
+    everyone = threading.Barrier(len(learning.CLASSIFIERS))
+
+    def fit(spark, data_dir, name):
+        everyone.wait(30)  # breaks unless all models are being fitted
+        return spark.createDataFrame([("W", "W" if name == "svm_classifier" else "L")], "outcome string, prediction string")
+
+    monkeypatch.setattr(learning, "_classify", fit)
+    got = [tuple(r) for r in learning.model_leaderboard(spark, "").collect()]
+    assert got[0] == ("svm_classifier", 1.0, 1) and sorted(r[0] for r in got) == sorted(learning.CLASSIFIERS)
